@@ -74,6 +74,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def topic_source(folder: str, topic: str, **options) -> TopicSource:
+    """A captured topic; reads spread over at least the session's default parallelism."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
     return TopicSource(topic=topic, log_path=table_path(folder, TOPIC_TABLES[topic]), **options)
 
 

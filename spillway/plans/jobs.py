@@ -83,7 +83,7 @@ def _run(
     """Stream ``source``; per batch: decode, screen errors, deliver good rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
+        decoded = decode(source.spread(batch)).persist()
         try:
             good = _screen(decoded, opts)
             deliver(good, decoded, batch_id)
@@ -179,7 +179,7 @@ def _tail(
     """Render every message, report each bad one with its reason, carry on."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
+        decoded = decode(source.spread(batch)).persist()
         try:
             out = render(decoded).select(
                 "topic", "partition", "offset",
@@ -258,7 +258,7 @@ def route_processed_data(
     """Split a key/value + JSON topic, in one read, into pair, person and reject tables."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_by_format(batch).persist()
+        routed = route_by_format(source.spread(batch)).persist()
         try:
             for name, write in routes.items():
                 _retrying(write, opts)(routed.where(F.col("route") == name))

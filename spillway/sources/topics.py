@@ -55,7 +55,9 @@ class TopicSource:
     assigns a fixed set of partitions; otherwise every partition is read,
     including ones added while a stream runs. ``starting`` is ``earliest``,
     ``latest`` or ``committed`` (the group's last commit in ``commits``, a
-    commit-history table, falling back to earliest).
+    commit-history table, falling back to earliest). ``min_partitions``
+    spreads a read that yields fewer Spark partitions over that many tasks,
+    like the Kafka source's option of the same name.
     """
 
     topic: str
@@ -68,6 +70,7 @@ class TopicSource:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     discovery_interval_ms: int = 10_000
+    min_partitions: int | None = None
     extra: dict = field(default_factory=dict)
 
     # ---------------------------------------------------------------- batch
@@ -77,7 +80,15 @@ class TopicSource:
             df = spark.read.format("kafka").options(**self._kafka_options(streaming=False)).load()
         else:
             df = _select_envelope(spark.read.schema(ENVELOPE).parquet(self.log_path))
-        return self._restrict(df)
+        return self.spread(self._restrict(df))
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        """``df`` over at least ``min_partitions`` tasks (a batch or a micro-batch)."""
+        if self.kafka is not None or not self.min_partitions:
+            return df
+        if df.rdd.getNumPartitions() >= self.min_partitions:
+            return df
+        return df.repartition(self.min_partitions)
 
     # --------------------------------------------------------------- stream
     def stream(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
@@ -142,6 +153,8 @@ class TopicSource:
         if not streaming:
             opts.setdefault("endingOffsets", "latest")
         opts.setdefault("failOnDataLoss", "true")
+        if self.min_partitions:
+            opts["minPartitions"] = str(self.min_partitions)
         if self.max_offsets_per_trigger and streaming:
             opts["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
         opts.update(self.extra)
