@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import decimal
 import functools
+import operator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -290,38 +291,69 @@ def _message_reader(desc: _d.Descriptor, raw_ts: bool):
     return lambda m: {n: r(m) for n, r in readers}
 
 
+def _is_plain(fd: _d.FieldDescriptor) -> bool:
+    """A field whose runtime value is already the Spark value."""
+    D = _d.FieldDescriptor
+    return not (
+        _is_repeated(fd)
+        or fd.has_presence
+        or fd.type in (D.TYPE_MESSAGE, D.TYPE_ENUM, D.TYPE_UINT64, D.TYPE_FIXED64)
+    )
+
+
 @functools.lru_cache(maxsize=64)
-def _top_readers(descriptor_set: bytes, full_name: str, raw_ts: bool, fields: tuple | None):
+def _row_plan(descriptor_set: bytes, full_name: str, raw_ts: bool, fields: tuple | None):
+    """How to read one message into a tuple, and where each field lands.
+
+    Plain fields are read with one ``attrgetter`` call; the rest through
+    their converters. Returns (reader, width, positions, names, arrow types).
+    """
     desc = _pool(descriptor_set).FindMessageTypeByName(full_name)
     chosen = [f for f in desc.fields if fields is None or f.name in fields]
-    return [(_field_reader(f, raw_ts), _arrow_type(_field_type(f, raw_ts, (desc.full_name,)))) for f in chosen]
+    plain = [f for f in chosen if _is_plain(f)]
+    special = [f for f in chosen if not _is_plain(f)]
+    order = [f.name for f in plain + special]
+    if len(plain) > 1:
+        get_plain = operator.attrgetter(*[f.name for f in plain])
+    elif plain:
+        one = operator.attrgetter(plain[0].name)
+        def get_plain(m):
+            return (one(m),)
+    else:
+        def get_plain(m):
+            return ()
+    readers = [_field_reader(f, raw_ts) for f in special]
+    if readers:
+        def read(m):
+            return (*get_plain(m), *[r(m) for r in readers])
+    else:
+        read = get_plain
+    positions = [order.index(f.name) for f in chosen]
+    types = [_arrow_type(_field_type(f, raw_ts, (desc.full_name,))) for f in chosen]
+    return read, len(order), positions, [f.name for f in chosen], types
 
 
 def _decode_batch(values: pa.Array, mt: MessageType, raw_ts: bool, fields: tuple | None) -> pa.Array:
     cls = _message_class(mt.descriptor_set, mt.full_name)
-    readers = _top_readers(mt.descriptor_set, mt.full_name, raw_ts, fields)
-    names = [f for f in _field_names(mt, fields)]
-    cols: list[list] = [[] for _ in readers]
-    errors: list = []
+    read, width, positions, names, types = _row_plan(mt.descriptor_set, mt.full_name, raw_ts, fields)
     parse = cls.FromString
+    empty = (None,) * width
+    prefix = f"Error parsing message with type '{mt.full_name}': "
+    rows: list = []
+    errors: list = []
     for payload in values.to_pylist():
         if payload is None:
-            for c in cols:
-                c.append(None)
+            rows.append(empty)
             errors.append("null value (tombstone)")
             continue
         try:
-            msg = parse(payload)
-            row = [r(msg) for r, _ in readers]
-        except Exception as exc:  # DecodeError or a value Arrow cannot hold
-            for c in cols:
-                c.append(None)
-            errors.append(f"undecodable {mt.full_name}: {exc}".replace(f"Error parsing message with type '{mt.full_name}': ", ""))
-            continue
-        for c, v in zip(cols, row):
-            c.append(v)
-        errors.append(None)
-    arrays = [pa.array(c, type=t) for c, (_, t) in zip(cols, readers)]
+            rows.append(read(parse(payload)))
+            errors.append(None)
+        except Exception as exc:  # DecodeError, or a value Arrow cannot hold
+            rows.append(empty)
+            errors.append(f"undecodable {mt.full_name}: {str(exc).replace(prefix, '')}")
+    cols = list(zip(*rows)) if rows and width else [()] * width
+    arrays = [pa.array(cols[p], type=t) for p, t in zip(positions, types)]
     arrays.append(pa.array(errors, type=pa.string()))
     return pa.StructArray.from_arrays(arrays, names=names + ["error"])
 
@@ -368,73 +400,73 @@ def from_protobuf_column(
 # Python values -> message (encode side).
 
 
-def _setter(fd: _d.FieldDescriptor):
-    name = fd.name
+def _time_value(v):
+    """A Timestamp or Duration for a message constructor: whole microseconds
+    (seconds rounded down) or a raw ``{seconds, nanos}`` struct."""
+    if isinstance(v, dict):
+        return {"seconds": v.get("seconds") or 0, "nanos": v.get("nanos") or 0}
+    s, us = divmod(int(v), 1_000_000)
+    return {"seconds": s, "nanos": us * 1000}
+
+
+def _ctor_converter(fd: _d.FieldDescriptor):
+    """A function from a Python value of the Spark column to what the
+    message constructor takes for ``fd``; None when no change is needed."""
     D = _d.FieldDescriptor
     if _is_map(fd):
         vf = fd.message_type.fields_by_name["value"]
-        if vf.type == D.TYPE_MESSAGE:
-            vs = _message_filler(vf.message_type)
-            def set_map_msg(m, v):
-                target = getattr(m, name)
-                for k, x in v:
-                    if x is not None:
-                        vs(target[k], x)
-            return set_map_msg
-        conv = _scalar_writer(vf)
-        def set_map(m, v):
-            target = getattr(m, name)
-            for k, x in v:
-                if x is not None:
-                    target[k] = conv(x)
-        return set_map
-    if fd.type == D.TYPE_MESSAGE:
-        filler = _message_filler(fd.message_type)
-        if _is_repeated(fd):
-            def set_rep_msg(m, v):
-                target = getattr(m, name)
-                for x in v:
-                    filler(target.add(), x if x is not None else {})
-            return set_rep_msg
-        def set_msg(m, v):
-            sub = getattr(m, name)
-            sub.SetInParent()
-            filler(sub, v)
-        return set_msg
-    conv = _scalar_writer(fd)
+        vc = _single_converter(vf)
+        if vc is None:
+            return lambda v: {k: x for k, x in v if x is not None}
+        return lambda v: {k: vc(x) for k, x in v if x is not None}
+    single = _single_converter(fd)
     if _is_repeated(fd):
-        return lambda m, v: getattr(m, name).extend(conv(x) for x in v if x is not None)
-    return lambda m, v: setattr(m, name, conv(v))
+        if fd.type == D.TYPE_MESSAGE:
+            return lambda v: [single(x) if x is not None else {} for x in v]
+        if single is None:
+            return lambda v: [x for x in v if x is not None]
+        return lambda v: [single(x) for x in v if x is not None]
+    return single
 
 
-def _scalar_writer(fd: _d.FieldDescriptor):
+def _single_converter(fd: _d.FieldDescriptor):
     D = _d.FieldDescriptor
+    if fd.type == D.TYPE_MESSAGE:
+        if fd.message_type.full_name in (_TIMESTAMP, _DURATION):
+            return _time_value
+        return _message_converter(fd.message_type)
     if fd.type == D.TYPE_ENUM:
         numbers = {v.name: v.number for v in fd.enum_type.values}
         return lambda v: numbers[v] if v in numbers else int(v)
     if fd.type in (D.TYPE_UINT64, D.TYPE_FIXED64):
         return int
-    return lambda v: v
-
-
-def _message_filler(desc: _d.Descriptor):
-    if desc.full_name in (_TIMESTAMP, _DURATION):
-        def fill_time(sub, v):
-            if isinstance(v, dict):  # raw struct<seconds, nanos>
-                sub.seconds = v.get("seconds") or 0
-                sub.nanos = v.get("nanos") or 0
-            else:  # whole microseconds; seconds rounded down
-                s, us = divmod(int(v), 1_000_000)
-                sub.seconds = s
-                sub.nanos = us * 1000
-        return fill_time
-    setters = [(f.name, _setter(f)) for f in desc.fields]
-    def fill(sub, v):
-        for n, s in setters:
-            x = v.get(n)
-            if x is not None:
-                s(sub, x)
-    return fill
+    return None
+
+
+def _message_converter(desc: _d.Descriptor):
+    convs = {f.name: _ctor_converter(f) for f in desc.fields}
+
+    def convert(v: dict) -> dict:
+        out = {}
+        for k, x in v.items():
+            if x is None:
+                continue
+            c = convs[k]
+            out[k] = c(x) if c is not None else x
+        return out
+
+    return convert
+
+
+def _has_map(desc: _d.Descriptor, seen: tuple = ()) -> bool:
+    if desc.full_name in seen:
+        return False
+    for f in desc.fields:
+        if _is_map(f):
+            return True
+        if f.type == _d.FieldDescriptor.TYPE_MESSAGE and _has_map(f.message_type, seen + (desc.full_name,)):
+            return True
+    return False
 
 
 def _column_values(arr: pa.Array) -> list:
@@ -489,35 +521,35 @@ def _convert_times(v, t: pa.DataType):
 
 
 @functools.lru_cache(maxsize=64)
-def _top_setters(descriptor_set: bytes, full_name: str):
+def _encode_plan(descriptor_set: bytes, full_name: str):
     desc = _pool(descriptor_set).FindMessageTypeByName(full_name)
-    return {f.name: _setter(f) for f in desc.fields}
+    return {f.name: _ctor_converter(f) for f in desc.fields}, _has_map(desc)
 
 
 def _encode_batch(rows: pa.Array, mt: MessageType) -> pa.Array:
     cls = _message_class(mt.descriptor_set, mt.full_name)
-    setters = _top_setters(mt.descriptor_set, mt.full_name)
+    convs, has_map = _encode_plan(mt.descriptor_set, mt.full_name)
     if isinstance(rows, pa.ChunkedArray):
         rows = rows.combine_chunks()
     t = rows.type
     names = [t.field(i).name for i in range(t.num_fields)]
-    unknown = [n for n in names if n not in setters]
+    unknown = [n for n in names if n not in convs]
     if unknown:
         raise ValueError(f"{mt.full_name} has no fields {unknown}")
-    cols = [_column_values(rows.field(i)) for i in range(t.num_fields)]
+    cols = [(n, _column_values(rows.field(i)), convs[n]) for i, n in enumerate(names)]
     valid = rows.is_valid().to_pylist()
-    pairs = [(setters[n], c) for n, c in zip(names, cols)]
     out = []
+    # Map entries are written in key order so equal rows give equal bytes.
     for i, ok in enumerate(valid):
         if not ok:
             out.append(None)
             continue
-        msg = cls()
-        for s, c in pairs:
-            v = c[i]
+        kwargs = {}
+        for n, col, conv in cols:
+            v = col[i]
             if v is not None:
-                s(msg, v)
-        out.append(msg.SerializeToString(deterministic=True))
+                kwargs[n] = conv(v) if conv is not None else v
+        out.append(cls(**kwargs).SerializeToString(deterministic=has_map))
     return pa.array(out, type=pa.binary())
 
 
