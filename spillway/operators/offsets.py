@@ -74,3 +74,41 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
         "left",
     )
     return out.select("group_id", "topic", "partition", "resume", "log_end", F.coalesce("lag", F.lit(0)).cast("long").alias("lag"))
+
+
+def producer_retries(log: DataFrame) -> DataFrame:
+    """Per topic partition: messages a producer sent again at a later offset.
+
+    Log rows repeated at one position count once. A payload is retried when
+    the same key and value (NULL keys compare equal) occupy more than one
+    offset of the partition; tombstones are not payloads and are left out.
+    Grouping on the payload itself spreads a busy key over the shuffle.
+    """
+    positions = log.where(F.col("value").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    per_payload = positions.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("copies"))
+    return per_payload.groupBy("topic", "partition").agg(
+        F.sum("copies").alias("messages"),
+        F.sum(F.col("copies") - 1).alias("retried_messages"),
+        F.count(F.when(F.col("copies") > 1, 1)).alias("retried_payloads"),
+        F.max("copies").alias("max_copies"),
+    )
+
+
+def delivery_delay(decoded: DataFrame, event_time: str = "created_at", late_after_seconds: int = 3600) -> DataFrame:
+    """Per partition: how long after their event time messages reached the log.
+
+    ``decoded`` holds ``partition``, the broker ``timestamp`` and an event
+    time column. Quantiles are approximate (``percentile_approx``), computed
+    with partial aggregation like the other statistics.
+    """
+    delay = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col(event_time))) / F.lit(1_000_000.0)
+    timed = decoded.where(F.col(event_time).isNotNull()).select("partition", delay.alias("delay"))
+    return timed.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late_events"),
+        F.count(F.when(F.col("delay") < 0, 1)).alias("ahead_of_broker"),
+        F.min("delay").alias("min_delay_s"),
+        F.percentile_approx("delay", 0.5).alias("p50_delay_s"),
+        F.percentile_approx("delay", 0.99).alias("p99_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+    )

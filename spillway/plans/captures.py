@@ -517,3 +517,17 @@ def latest_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(read_table(spark, folder, "group_offsets"), read_all_topics(spark, folder))
+
+
+def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
+    return offsets.producer_retries(read_all_topics(spark, folder))
+
+
+def event_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    log = read_topic(spark, folder, "event_store")
+    timed = log.select("partition", "timestamp", "value")
+    decoded = dec.good_rows(
+        timed.withColumn("_m", from_protobuf_column(F.col("value"), EVENT_STORE, fields=["created_at"]))
+        .select("partition", "timestamp", F.col("_m.created_at").alias("created_at"), F.col("_m.error").alias("error"))
+    )
+    return offsets.delivery_delay(decoded)
