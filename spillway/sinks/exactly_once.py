@@ -6,8 +6,10 @@ partition overwrite: Spark's file commit makes the folder appear whole, and
 a replayed batch (after a failed write or a restart on the same
 checkpoint) replaces its own earlier output instead of adding to it.
 Inside a batch, repeated copies of a position are reduced to one; across
-batches, positions already stored are left out by an anti-join that only
-reads stored keys of the batch's partitions and offset range.
+batches, positions already stored are left out by an anti-join against the
+stored keys of the batch's partitions and offset ranges. Files are sorted
+by position, and the ranges are also given to the scan as a filter, so
+Parquet row-group statistics skip stored data outside them.
 Producer retries sit at new offsets and stay separate rows: nothing is
 deduplicated by value.
 """
@@ -25,6 +27,8 @@ POSITION = ["topic", "partition", "offset"]
 BATCH_COLUMN = "_batch"
 # Largest per-partition offset-range table broadcast to the anti-join.
 BROADCAST_RANGES_LIMIT = 200_000
+# Most ranges spelled out in the scan filter; beyond it one overall range is used.
+SCAN_FILTER_RANGES = 256
 
 
 @dataclass
@@ -39,6 +43,7 @@ class PositionKeyedTable:
             batch = self._without_stored(spark, batch, batch_id)
         (
             batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+            .sortWithinPartitions(*self.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
@@ -49,9 +54,23 @@ class PositionKeyedTable:
         t, p, o = self.key
         ranges = batch.groupBy(t, p).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
         ranges = ranges.select(F.col(t).alias("_t"), F.col(p).alias("_p"), "_lo", "_hi")
-        if ranges.count() <= BROADCAST_RANGES_LIMIT:
-            ranges = F.broadcast(ranges)
+        n = ranges.count()
         stored = spark.read.parquet(self.path).where(F.col(BATCH_COLUMN) != int(batch_id)).select(t, p, o)
+        if n == 0:
+            return batch
+        if n <= SCAN_FILTER_RANGES:
+            # One row per topic partition of the batch: a short list.
+            spans = ranges.collect()
+            cond = None
+            for r in spans:
+                c = (F.col(t) == r["_t"]) & (F.col(p) == r["_p"]) & F.col(o).between(r["_lo"], r["_hi"])
+                cond = c if cond is None else cond | c
+        else:
+            lo, hi = ranges.agg(F.min("_lo"), F.max("_hi")).collect()[0]
+            cond = F.col(o).between(lo, hi)
+        stored = stored.where(cond)
+        if n <= BROADCAST_RANGES_LIMIT:
+            ranges = F.broadcast(ranges)
         stored = stored.join(
             ranges, (stored[t] == ranges["_t"]) & (stored[p] == ranges["_p"]) & stored[o].between(ranges["_lo"], ranges["_hi"])
         ).select(t, p, o)
