@@ -331,8 +331,10 @@ def stream_fan_out(spark: SparkSession, folder: str, jdbc_url: str | None = None
 
 
 def console_print(spark: SparkSession, folder: str) -> DataFrame:
-    """Print every line of processed_data; returns the lines printed."""
-    lines = dec.decode_text(read_topic(spark, folder, "processed_data")).select("line")
+    """Print every line of processed_data; returns the lines as printed (NULL as 'null')."""
+    lines = dec.decode_text(read_topic(spark, folder, "processed_data")).select(
+        F.coalesce(F.col("line"), F.lit("null")).alias("line")
+    )
     path = f"{_work(spark, 'console_print')}/printed"
     # Materialise once so the rows printed and the rows returned are the same.
     lines.write.parquet(path)
