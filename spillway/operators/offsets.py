@@ -54,26 +54,21 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Messages each group still has to read in every partition of its topics.
 
     ``lag`` counts distinct offsets at or after the resume point, so skipped
-    offsets do not count. The resume table has one row per group and
-    partition; it is broadcast when small and the per-offset table is
-    joined to it, then counted per group and partition.
+    offsets do not count. The log is reduced once to its distinct positions;
+    partition bounds come from that same aggregate. The resume table (one
+    row per group and partition) is broadcast when small and joined on the
+    partition only, so partitions with nothing left still get a row.
     """
-    resume = resume_offsets(commits, log).select("group_id", "topic", "partition", "resume", "log_end")
-    offsets = _distinct_offsets(log).select("topic", "partition", "offset")
-    r = resume.select(
-        F.col("group_id").alias("_g"), F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("resume").alias("_r")
+    per_offset = _distinct_offsets(log).select("topic", "partition", "offset")
+    bounds = per_offset.groupBy("topic", "partition").agg(
+        F.min("offset").alias("earliest"), (F.max("offset") + 1).alias("log_end")
     )
-    small = r.count() <= BROADCAST_PARTITIONS_LIMIT
-    pending = offsets.join(
-        F.broadcast(r) if small else r,
-        (offsets["topic"] == r["_t"]) & (offsets["partition"] == r["_p"]) & (offsets["offset"] >= r["_r"]),
-    ).groupBy("_g", "_t", "_p").agg(F.count(F.lit(1)).alias("lag"))
-    out = resume.join(
-        pending,
-        (resume["group_id"] == pending["_g"]) & (resume["topic"] == pending["_t"]) & (resume["partition"] == pending["_p"]),
-        "left",
+    resume = resume_offsets(commits, log, bounds=bounds).select("group_id", "topic", "partition", "resume", "log_end")
+    small = resume.count() <= BROADCAST_PARTITIONS_LIMIT
+    joined = per_offset.join(F.broadcast(resume) if small else resume, ["topic", "partition"])
+    return joined.groupBy("group_id", "topic", "partition", "resume", "log_end").agg(
+        F.count(F.when(F.col("offset") >= F.col("resume"), 1)).cast("long").alias("lag")
     )
-    return out.select("group_id", "topic", "partition", "resume", "log_end", F.coalesce("lag", F.lit(0)).cast("long").alias("lag"))
 
 
 def producer_retries(log: DataFrame) -> DataFrame:

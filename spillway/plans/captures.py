@@ -74,19 +74,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def topic_source(folder: str, topic: str, **options) -> TopicSource:
-    """A captured topic; reads spread over at least the session's default parallelism."""
+    """A captured topic. Jobs decode every message, so their reads are spread
+    over at least the session's default parallelism."""
     spark = SparkSession.getActiveSession()
     if spark is not None:
         options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
     return TopicSource(topic=topic, log_path=table_path(folder, TOPIC_TABLES[topic]), **options)
 
 
-def read_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    return topic_source(folder, topic).read(spark)
+def read_topic(spark: SparkSession, folder: str, topic: str, spread: bool = False) -> DataFrame:
+    """A captured topic as a batch. ``spread`` for reads feeding a decoder;
+    aggregations need no spreading, their partial aggregates already run per scan task."""
+    return topic_source(folder, topic, min_partitions=None if not spread else spark.sparkContext.defaultParallelism).read(spark)
 
 
-def read_all_topics(spark: SparkSession, folder: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, [read_topic(spark, folder, t) for t in TOPIC_TABLES])
+def read_all_topics(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    return reduce(DataFrame.unionByName, [read_topic(spark, folder, t, spread) for t in TOPIC_TABLES])
 
 
 def derby_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
@@ -112,31 +115,31 @@ def _work(spark: SparkSession, name: str) -> str:
 
 
 def text_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    return dec.decode_text(read_topic(spark, folder, "processed_data")).select("partition", "offset", "line")
+    return dec.decode_text(read_topic(spark, folder, "processed_data", spread=True)).select("partition", "offset", "line")
 
 
 def kv_split(spark: SparkSession, folder: str) -> DataFrame:
-    d = dec.decode_kv(read_topic(spark, folder, "processed_data"))
+    d = dec.decode_kv(read_topic(spark, folder, "processed_data", spread=True))
     return d.select("partition", "offset", F.col("key_text").alias("key"), F.col("value_text").alias("value"), "malformed")
 
 
 def json_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    d = dec.decode_json(read_topic(spark, folder, "processed_data"), PERSON_JSON_FIELDS, strict=True)
+    d = dec.decode_json(read_topic(spark, folder, "processed_data", spread=True), PERSON_JSON_FIELDS, strict=True)
     return d.select("partition", "offset", *PERSON_JSON_FIELDS, "error")
 
 
 def json_to_table_lenient(spark: SparkSession, folder: str) -> DataFrame:
-    d = dec.decode_json(read_topic(spark, folder, "processed_data"), PERSON_JSON_FIELDS, strict=False)
+    d = dec.decode_json(read_topic(spark, folder, "processed_data", spread=True), PERSON_JSON_FIELDS, strict=False)
     return d.select("partition", "offset", *PERSON_JSON_FIELDS, "error")
 
 
 def people_protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    d = dec.decode_protobuf(read_topic(spark, folder, "people_protobuf"), PEOPLE)
+    d = dec.decode_protobuf(read_topic(spark, folder, "people_protobuf", spread=True), PEOPLE)
     return d.select("partition", "offset", *PERSON_PROTO_COLUMNS, "error")
 
 
 def event_protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    d = dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE)
+    d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE)
     return d.select("partition", "offset", *EVENT_COLUMNS, "error")
 
 
@@ -149,7 +152,7 @@ def protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     parts = []
     for topic, mt in (("event_store", EVENT_STORE), ("people_protobuf", PEOPLE)):
-        d = read_topic(spark, folder, topic).withColumn("_m", from_protobuf_column(F.col("value"), mt, raw_timestamps=True))
+        d = read_topic(spark, folder, topic, spread=True).withColumn("_m", from_protobuf_column(F.col("value"), mt, raw_timestamps=True))
         names = [f.name for f in mt.spark_schema(True).fields]
         parts.append(
             d.select(
@@ -162,23 +165,23 @@ def protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_fail(spark: SparkSession, folder: str) -> DataFrame:
-    d = dec.fail_on_error(dec.decode_protobuf(read_topic(spark, folder, "people_protobuf"), PEOPLE))
+    d = dec.fail_on_error(dec.decode_protobuf(read_topic(spark, folder, "people_protobuf", spread=True), PEOPLE))
     return d.select("partition", "offset", *PERSON_PROTO_COLUMNS)
 
 
 def malformed_skip(spark: SparkSession, folder: str) -> DataFrame:
-    return dec.rejects(dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=[]))
+    return dec.rejects(dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=[]))
 
 
 # --------------------------------------------------------- projections
 
 
 def people_project(spark: SparkSession, folder: str) -> DataFrame:
-    return project.people_project(dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data"))))
+    return project.people_project(dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data", spread=True))))
 
 
 def event_project(spark: SparkSession, folder: str) -> DataFrame:
-    d = dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=EVENT_TABLE_COLUMNS)
+    d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=EVENT_TABLE_COLUMNS)
     return project.event_project(dec.good_rows(d))
 
 
@@ -332,7 +335,7 @@ def stream_fan_out(spark: SparkSession, folder: str, jdbc_url: str | None = None
 
 def console_print(spark: SparkSession, folder: str) -> DataFrame:
     """Print every line of processed_data; returns the lines as printed (NULL as 'null')."""
-    lines = dec.decode_text(read_topic(spark, folder, "processed_data")).select(
+    lines = dec.decode_text(read_topic(spark, folder, "processed_data", spread=True)).select(
         F.coalesce(F.col("line"), F.lit("null")).alias("line")
     )
     path = f"{_work(spark, 'console_print')}/printed"
@@ -428,7 +431,7 @@ def file_log_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_json_to_protobuf(spark: SparkSession, folder: str) -> DataFrame:
-    people = dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data")))
+    people = dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data", spread=True)))
     encoded = encode_rows(people, PEOPLE, PERSON_PROTO_COLUMNS).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.lit(None).cast("binary").alias("key"), "value",
@@ -502,11 +505,11 @@ def topic_resume_committed(spark: SparkSession, folder: str, group_id: str = "ev
 
 
 def topic_format_census(spark: SparkSession, folder: str) -> DataFrame:
-    return census.topic_format_census(read_all_topics(spark, folder))
+    return census.topic_format_census(read_all_topics(spark, folder, spread=True))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return census.reject_summary(dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=[]))
+    return census.reject_summary(dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=[]))
 
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -526,7 +529,7 @@ def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
-    log = read_topic(spark, folder, "event_store")
+    log = read_topic(spark, folder, "event_store", spread=True)
     timed = log.select("partition", "timestamp", "value")
     decoded = dec.good_rows(
         timed.withColumn("_m", from_protobuf_column(F.col("value"), EVENT_STORE, fields=["created_at"]))

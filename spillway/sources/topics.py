@@ -221,17 +221,21 @@ def last_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def resume_offsets(commits: DataFrame, log: DataFrame, group_id: str | None = None) -> DataFrame:
+def resume_offsets(
+    commits: DataFrame, log: DataFrame, group_id: str | None = None, bounds: DataFrame | None = None
+) -> DataFrame:
     """Where each group resumes in every partition of the topics it reads.
 
     One row per group, topic and partition present in the log for each
     (group, topic) that occurs in the commits: ``committed`` and ``usable``
     from the last commit, ``resume`` = the commit when it lies within
     ``[earliest, log_end]``, else the partition's earliest offset.
+    ``bounds`` may pass partition bounds already computed from ``log``.
     """
     if group_id is not None:
         commits = commits.where(F.col("group_id") == group_id)
-    bounds = partition_bounds(log)
+    if bounds is None:
+        bounds = partition_bounds(log)
     pairs = commits.select("group_id", "topic").distinct()
     last = last_commits(commits)
     grid = pairs.join(bounds, "topic")
