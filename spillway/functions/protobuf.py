@@ -375,17 +375,57 @@ def decoded_schema(mt: MessageType, raw_timestamps: bool = False, fields=None) -
     return T.StructType(keep + [T.StructField("error", T.StringType(), True)])
 
 
+# Which decoder/encoder to use: "arrow" (the protobuf runtime in Arrow UDFs,
+# always available) or "native" (Spark's from_protobuf / to_protobuf, which
+# need the spark-protobuf package on the cluster and stay in the JVM).
+DEFAULT_BACKEND = "arrow"
+_NATIVE_OPTIONS = {"mode": "PERMISSIVE", "emit.default.values": "true", "upcast.unsigned.ints": "true"}
+
+
+def native_available(spark=None) -> bool:
+    """True when Spark's Protobuf functions can be planned in this session."""
+    from pyspark.sql import SparkSession
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    try:
+        from pyspark.sql.protobuf.functions import from_protobuf
+
+        probe = define_messages("probe", {"P": [("a", 1, "string")]})
+        spark.range(0).select(from_protobuf(F.lit(b""), "probe.P", binaryDescriptorSet=probe)).schema
+        return True
+    except Exception:
+        return False
+
+
+def _native_decode(payload: Column, mt: MessageType, fields: tuple | None) -> Column:
+    """Decoding in the JVM. Malformed payloads get a generic reason: Spark's
+    permissive mode returns NULL without saying why."""
+    from pyspark.sql.protobuf.functions import from_protobuf
+
+    m = from_protobuf(payload, mt.full_name, options=_NATIVE_OPTIONS, binaryDescriptorSet=mt.descriptor_set)
+    names = [f.name for f in decoded_schema(mt, False, fields).fields if f.name != "error"]
+    error = F.when(payload.isNull(), F.lit("null value (tombstone)")).when(
+        m.isNull(), F.lit(f"undecodable {mt.full_name}")
+    )
+    return F.struct(*[F.when(m.isNotNull(), m[n]).alias(n) for n in names], error.alias("error"))
+
+
 def from_protobuf_column(
-    payload: Column, mt: MessageType, raw_timestamps: bool = False, fields=None
+    payload: Column, mt: MessageType, raw_timestamps: bool = False, fields=None, backend: str | None = None
 ) -> Column:
     """Decode a binary column into ``struct<fields..., error string>``.
 
     ``fields`` limits decoding to some top-level fields (column pruning
     cannot see inside a UDF). ``raw_timestamps`` keeps
     ``google.protobuf.Timestamp`` fields as ``struct<seconds, nanos>`` with
-    their exact nanoseconds instead of a microsecond ``timestamp``.
+    their exact nanoseconds instead of a microsecond ``timestamp`` (Arrow
+    backend only). ``backend`` overrides :data:`DEFAULT_BACKEND`.
     """
     fields_t = tuple(fields) if fields is not None else None
+    if (backend or DEFAULT_BACKEND) == "native" and not raw_timestamps:
+        return _native_decode(payload, mt, fields_t)
     schema = decoded_schema(mt, raw_timestamps, fields_t)
 
     def decode(values: pa.Array) -> pa.Array:
@@ -553,14 +593,19 @@ def _encode_batch(rows: pa.Array, mt: MessageType) -> pa.Array:
     return pa.array(out, type=pa.binary())
 
 
-def to_protobuf_column(row: Column, mt: MessageType) -> Column:
+def to_protobuf_column(row: Column, mt: MessageType, backend: str | None = None) -> Column:
     """Encode a struct column as one proto3 message per row.
 
     Struct fields bind to message fields by name; NULL means unset, and
     unset, empty and zero scalars are not written (proto3). Timestamps are
     written as whole seconds rounded down plus the remaining nanoseconds.
-    A NULL struct gives a NULL payload.
+    A NULL struct gives a NULL payload. ``backend`` overrides
+    :data:`DEFAULT_BACKEND`.
     """
+    if (backend or DEFAULT_BACKEND) == "native":
+        from pyspark.sql.protobuf.functions import to_protobuf
+
+        return F.when(row.isNotNull(), to_protobuf(row, mt.full_name, binaryDescriptorSet=mt.descriptor_set))
 
     def encode(rows: pa.Array) -> pa.Array:
         return _encode_batch(rows, mt)

@@ -230,3 +230,30 @@ def test_fan_out_feeds_both_branches_from_one_read(spark, workdir):
     assert raw.read(spark).count() == 5
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", "b"), ("a", "b"), ("plain", "")]
     assert {r.offset for r in pairs.read(spark).collect()} == {0, 1, 4}
+
+
+def test_outbox_stream_to_jdbc_reruns(spark, small_dir, workdir):
+    from spillway.plans import captures
+    from spillway.sources.topics import stream_path
+
+    target = captures.derby_table(spark, "event_outbox")
+    outbox = spark.read.parquet(f"{small_dir}/event_outbox.parquet")
+
+    def run(checkpoint):
+        stream = spark.readStream.schema(outbox.schema).parquet(stream_path(f"{small_dir}/event_outbox.parquet"))
+        runner.drain(runner.start(stream, lambda b, i: target.append(b), checkpoint, runner.AVAILABLE_NOW))
+
+    run(f"{workdir}/c1")
+    run(f"{workdir}/c1")
+    assert target.read(spark).count() == outbox.count()
+    run(f"{workdir}/c2")
+    back = target.read(spark)
+    assert back.count() == 2 * outbox.count()
+    assert back.exceptAll(outbox.unionAll(outbox)).count() == 0
+
+
+def test_protobuf_backend_defaults_to_arrow(spark):
+    from spillway.functions import protobuf
+
+    assert protobuf.DEFAULT_BACKEND == "arrow"
+    assert isinstance(protobuf.native_available(spark), bool)
