@@ -42,6 +42,8 @@ def _ingest(spark, log, workdir, table, **kw):
     runner.drain(jobs.event_protobuf_ingest(spark, log.source("event_store"), table.append, opts))
 
 
+# Made up for the test: a tombstone, a corrupt payload and a repeated log row.
+# Made up for the test: a tombstone, a corrupt payload and a repeated log row.
 FIRST = [(0, 0, "a"), (0, 1, None), (0, 2, b"\x00bad"), (1, 0, "b"), (1, 0, "b")]
 SECOND = [(0, 3, "c"), (1, 1, "b"), (2, 0, "d")]  # a producer retry of 'b', and a new partition
 
@@ -208,6 +210,7 @@ def test_tail_reports_bad_messages_and_carries_on(spark, workdir):
     )
     rows = people.select("key", "value", F.lit("people_protobuf").alias("topic"), F.lit(0).alias("partition"),
                          F.lit(0).cast("long").alias("offset"), F.lit(T0).alias("timestamp"), F.lit(0).alias("timestampType"))
+    # A plain-text payload on a binary topic, made up for the test.
     bad = spark.createDataFrame([(None, b"Hello 0", "people_protobuf", 0, 1, T0, 0)], ENVELOPE)
     log.mirror(rows.unionByName(bad), "people_protobuf")
     copy = ParquetTable(f"{workdir}/lines")

@@ -43,8 +43,9 @@ def test_person_vectors(spark):
 
 
 def test_person_malformed_vectors(spark):
-    # Truncated, invalid UTF-8, tag zero, plain text 'Hello 0', wire type 7,
-    # an end-group tag with no start, and a tombstone.
+    # Corrupt payloads made up for the test: truncated, invalid UTF-8, tag
+    # zero, plain text 'Hello 0', wire type 7, an end-group tag with no
+    # start, and a tombstone.
     rows = _decode(spark, ["0a0561", "0a01ff", "00", "48656c6c6f2030", "0f", "0c", None], PEOPLE)
     for r in rows:
         assert r["error"]

@@ -38,6 +38,7 @@ def test_kv_cases(spark):
 
 
 def test_utf8_repair_matches_the_unicode_rule(spark):
+    # Invalid byte sequences made up for the test.
     cases = [b"ok", b"a\xffb", b"\xe2\x82", b"\xf0\x9f\x98\x80", b"\xed\xa0\x80", b"\xc0\xaf", b"", b"\r\n\t"]
     df = spark.createDataFrame([(c,) for c in cases] + [(None,)], "v binary")
     got = [r[0] for r in df.select(utf8_text(F.col("v"))).collect()]
@@ -70,6 +71,7 @@ def test_json_accepted_shapes(spark):
 
 
 def test_json_rejected_shapes(spark):
+    # Broken JSON made up for the test.
     bad = ['{"id":"1","x":2}', '{"Name":"a"}', '{"name":{"a":1}}', '{"name":[1]}', "{'name':'a'}",
            '{"id":"1" "name":"a"}', '[{"id":"1"}]', "", "plain text", '{"id":NaN}', '{"id":"1"']
     for r in _bind(spark, bad):
