@@ -241,9 +241,25 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 # Message -> Python values (decode side).
 
 
+_MICROS_MIN, _MICROS_MAX = -(2**63), 2**63 - 1
+
+
 def _timestamp_micros(ts) -> int:
-    # Whole microseconds; digits below a microsecond are cut toward zero.
-    return ts.seconds * 1_000_000 + int(ts.nanos / 1000)
+    """Whole microseconds; digits below a microsecond are cut toward zero.
+
+    A time that does not fit a Spark timestamp makes the message malformed
+    rather than failing its whole batch.
+    """
+    micros = ts.seconds * 1_000_000 + int(ts.nanos / 1000)
+    if not _MICROS_MIN <= micros <= _MICROS_MAX:
+        raise ValueError(f"time out of range: {ts.seconds} s")
+    return micros
+
+
+def _raw_timestamp(ts) -> dict:
+    """Seconds and nanoseconds as sent; the same times are refused as for a timestamp."""
+    _timestamp_micros(ts)
+    return {"seconds": ts.seconds, "nanos": ts.nanos}
 
 
 def _value_reader(fd: _d.FieldDescriptor, raw_ts: bool):
@@ -253,8 +269,10 @@ def _value_reader(fd: _d.FieldDescriptor, raw_ts: bool):
         name = fd.message_type.full_name
         if name == _TIMESTAMP and not raw_ts:
             return _timestamp_micros
+        if name == _TIMESTAMP:
+            return _raw_timestamp
         if name == _DURATION:
-            return lambda m: m.seconds * 1_000_000 + int(m.nanos / 1000)
+            return _timestamp_micros
         return _message_reader(fd.message_type, raw_ts)
     if fd.type == D.TYPE_ENUM:
         values = {v.number: v.name for v in fd.enum_type.values}

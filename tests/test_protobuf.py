@@ -204,3 +204,25 @@ def test_decoders_match_an_independent_wire_reader(spark, request, folder):
             got.setdefault((r.partition, r.offset), []).append(None if r.error else tuple(r[c] for c in cols))
         for r in pq.read_table(f"{path}/{table}.parquet").to_pylist():
             assert reader(r["value"]) in got[(r["partition"], r["offset"])]
+
+
+def _varint(n):
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        out.append(b | (0x80 if n else 0))
+        if not n:
+            return bytes(out)
+
+
+def test_a_time_beyond_spark_timestamps_rejects_only_its_message(spark):
+    # A created_at of 2**62 seconds, made up for the test: it fits the wire
+    # format but not a 64-bit count of microseconds.
+    inner = b"\x08" + _varint(2**62)
+    huge = b"\x4a" + bytes([len(inner)]) + inner
+    rows = _decode(spark, [huge.hex(), EVENT_HEX], EVENT_STORE)
+    assert rows[0]["error"] and rows[0]["created_at"] is None
+    assert rows[1]["error"] is None and rows[1]["event_name"] == "click"
+    raw = _decode(spark, [huge.hex(), EVENT_HEX], EVENT_STORE, raw=True)
+    assert raw[0]["error"] and raw[1]["created_at"].asDict() == {"seconds": 1704067207, "nanos": 179575000}

@@ -23,9 +23,20 @@ def _varint(b, i):
             raise Malformed("varint too long")
 
 
+# Tags are 32-bit varints; field numbers run from 1 to 2**29 - 1.
+MAX_TAG = 2**32 - 1
+
+
+def _tag(b, i):
+    tag, i = _varint(b, i)
+    if tag > MAX_TAG:
+        raise Malformed("tag wider than 32 bits")
+    return tag, i
+
+
 def _skip_group(b, i, number):
     while True:
-        tag, i = _varint(b, i)
+        tag, i = _tag(b, i)
         field, wire = tag >> 3, tag & 7
         if field == 0:
             raise Malformed("field number 0")
@@ -63,7 +74,7 @@ def parse(b, spec):
     """``spec`` maps field numbers to (name, kind); kind is str, i32, i64 or ts."""
     out, i = {}, 0
     while i < len(b):
-        tag, i = _varint(b, i)
+        tag, i = _tag(b, i)
         field, wire = tag >> 3, tag & 7
         if field == 0:
             raise Malformed("field number 0")
@@ -108,8 +119,13 @@ def decode_people(value):
     return tuple(d.get(name, "") for _, (name, _) in sorted(PEOPLE.items()))
 
 
-def decode_event(value):
-    """The nine event fields (created_at cut to microseconds), or None."""
+def decode_event(value, micros=False):
+    """The nine event fields (created_at cut to microseconds), or None.
+
+    ``micros`` gives created_at as whole microseconds since the epoch, for
+    times outside Python's datetime range; such a time beyond 64 bits makes
+    the message malformed.
+    """
     if value is None:
         return None
     try:
@@ -119,7 +135,9 @@ def decode_event(value):
     ts = d.get("created_at")
     created = None
     if ts is not None:
-        micros = ts.get("seconds", 0) * 1_000_000 + int(ts.get("nanos", 0) / 1000)
-        created = datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=micros)
+        us = ts.get("seconds", 0) * 1_000_000 + int(ts.get("nanos", 0) / 1000)
+        if not -(2**63) <= us < 2**63:
+            return None
+        created = us if micros else datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=us)
     plain = tuple(d.get(name, "" if kind == "str" else 0) for _, (name, kind) in sorted(EVENT.items()) if kind != "ts")
     return plain + (created,)
