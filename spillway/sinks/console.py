@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from spillway.session import ship_package
 
+# Session setting naming the stream printed lines go to: stdout (default) or stderr.
+STREAM_CONF = "spillway.console.stream"
 
-def _print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = sys.stdout
-    for batch in batches:
-        lines = batch.column(0).to_pylist()
-        out.write("".join(("null" if s is None else s) + "\n" for s in lines))
-        out.flush()
-        yield pa.RecordBatch.from_arrays([pa.array([len(lines)], pa.int64())], names=["printed"])
+
+def _printer(stream_name: str):
+    def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = sys.stderr if stream_name == "stderr" else sys.stdout
+        for batch in batches:
+            lines = batch.column(0).to_pylist()
+            out.write("".join(("null" if s is None else s) + "\n" for s in lines))
+            out.flush()
+            yield pa.RecordBatch.from_arrays([pa.array([len(lines)], pa.int64())], names=["printed"])
+
+    return print_batches
 
 
 def print_lines(df: DataFrame, column: str = "line") -> int:
@@ -27,7 +33,9 @@ def print_lines(df: DataFrame, column: str = "line") -> int:
     Lines are written by the executor tasks in Arrow batches, so nothing
     passes through the driver but the count, which is returned.
     """
-    ship_package(df.sparkSession)
-    counts = df.select(F.col(column).cast("string")).mapInArrow(_print_batches, "printed long")
+    spark = df.sparkSession
+    ship_package(spark)
+    stream_name = spark.conf.get(STREAM_CONF, "stdout")
+    counts = df.select(F.col(column).cast("string")).mapInArrow(_printer(stream_name), "printed long")
     total = counts.agg(F.sum("printed")).collect()[0][0]
     return int(total or 0)

@@ -7,10 +7,10 @@ message's partition from its key (or its value when there is no key), gives
 it the next offset of that partition and stamps the append time. One writer
 per topic is enforced with a marker file.
 
-Offsets are assigned without funnelling a partition through one task: each
-scan task counts its rows per log partition, a tiny prefix sum over those
-counts gives every task its first offset, and rows are numbered inside
-their own task.
+Offsets are assigned without funnelling a partition through one task: rows
+are numbered inside their own (log partition, scan task) group, each task's
+count per partition feeds a tiny prefix sum that gives the task its first
+offset, and a broadcast join of those firsts places every row.
 """
 
 from __future__ import annotations
@@ -79,28 +79,28 @@ class FileTopicLog:
                 F.spark_partition_id().alias("_task"),
                 F.monotonically_increasing_id().alias("_seq"),
             )
+            # Number rows inside each (log partition, scan task): the shuffle
+            # key includes the task, so a busy partition spreads over tasks.
+            local = Window.partitionBy("partition", "_task").orderBy("_seq")
+            numbered = tagged.withColumn("_n", F.row_number().over(local) - 1).drop("_seq")
             # Task ids and sequence numbers must not change on recomputation:
             # cut the lineage once, into the shared checkpoint folder.
             storage.checkpoint_root(spark)
-            tagged = tagged.checkpoint(eager=True)
-            counts = tagged.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
+            numbered = numbered.checkpoint(eager=True)
+            counts = numbered.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_c"))
             before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-            bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+            bases = counts.withColumn("_base", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
             bases = bases.join(ends, "partition", "left").select(
                 "partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first")
             )
             if bases.count() <= BROADCAST_COUNTS_LIMIT:
                 bases = F.broadcast(bases)
-            local = Window.partitionBy("partition", "_task").orderBy("_seq")
-            positioned = (
-                tagged.join(bases, ["partition", "_task"])
-                .withColumn("offset", F.col("_first") + F.row_number().over(local) - 1)
-                .select(
-                    "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-                    F.lit(now).cast("timestamp").alias("timestamp"),
-                    F.lit(LOG_APPEND_TIME).alias("timestampType"),
-                    *keep,
-                )
+            positioned = numbered.join(bases, ["partition", "_task"]).select(
+                "key", "value", F.lit(topic).alias("topic"), "partition",
+                (F.col("_first") + F.col("_n")).alias("offset"),
+                F.lit(now).cast("timestamp").alias("timestamp"),
+                F.lit(LOG_APPEND_TIME).alias("timestampType"),
+                *keep,
             )
             positioned.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("partition").parquet(
                 self.topic_path(topic)
