@@ -376,16 +376,6 @@ def _decode_batch(values: pa.Array, mt: MessageType, raw_ts: bool, fields: tuple
     return pa.StructArray.from_arrays(arrays, names=names + ["error"])
 
 
-@functools.lru_cache(maxsize=64)
-def _field_names_cached(descriptor_set: bytes, full_name: str, fields: tuple | None) -> tuple:
-    desc = _pool(descriptor_set).FindMessageTypeByName(full_name)
-    return tuple(f.name for f in desc.fields if fields is None or f.name in fields)
-
-
-def _field_names(mt: MessageType, fields: tuple | None) -> list[str]:
-    return list(_field_names_cached(mt.descriptor_set, mt.full_name, fields))
-
-
 def decoded_schema(mt: MessageType, raw_timestamps: bool = False, fields=None) -> T.StructType:
     """Schema of :func:`from_protobuf_column`: the chosen fields plus ``error``."""
     full = mt.spark_schema(raw_timestamps)

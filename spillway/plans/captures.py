@@ -43,7 +43,6 @@ from spillway.records import (
     EVENT_STORE,
     EVENT_TABLE_COLUMNS,
     PEOPLE,
-    PEOPLE_TABLE_COLUMNS,
     PERSON_JSON_FIELDS,
     PERSON_PROTO_COLUMNS,
 )

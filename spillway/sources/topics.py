@@ -17,7 +17,6 @@ with one row per topic partition.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -247,7 +246,3 @@ def resume_offsets(
         usable.alias("usable"),
         F.when(usable, F.col("committed")).otherwise(F.col("earliest")).alias("resume"),
     )
-
-
-def log_folder(root: str, topic: str) -> str:
-    return os.path.join(root, topic) if "://" not in root else f"{root.rstrip('/')}/{topic}"
