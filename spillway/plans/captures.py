@@ -10,8 +10,8 @@ Each function takes ``(spark, folder)`` and returns a DataFrame. Streaming
 jobs run with an ``available_now`` trigger until the captured topic is
 drained, into sinks under a fresh work folder in the session's checkpoint
 folder; the function returns what the sink holds afterwards. Relational
-targets use ``jdbc_url`` when given, else an embedded in-memory Derby
-database, which only a local session can reach.
+targets use ``jdbc_url`` or the ``spillway.jdbc.*`` session settings, else
+an embedded in-memory Derby database, which only a local session can reach.
 """
 
 from __future__ import annotations
@@ -91,10 +91,38 @@ def read_all_topics(spark: SparkSession, folder: str, spread: bool = False) -> D
     return reduce(DataFrame.unionByName, [read_topic(spark, folder, t, spread) for t in TOPIC_TABLES])
 
 
+JDBC_URL_CONF = "spillway.jdbc.url"
+JDBC_DRIVER_CONF = "spillway.jdbc.driver"
+JDBC_USER_ENV_CONF = "spillway.jdbc.userEnv"
+JDBC_PASSWORD_ENV_CONF = "spillway.jdbc.passwordEnv"
+
+
 def derby_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
+    """The relational target ``table``.
+
+    ``jdbc_url``, else the session setting ``spillway.jdbc.url`` (with
+    ``spillway.jdbc.driver`` and the names of the environment variables that
+    hold the user and password), else a fresh embedded in-memory Derby
+    database, which only a local session can reach.
+    """
+    if jdbc_url is None:
+        jdbc_url = spark.conf.get(JDBC_URL_CONF, None)
+        if jdbc_url is not None and properties is None:
+            import os
+
+            properties = {}
+            driver = spark.conf.get(JDBC_DRIVER_CONF, None)
+            user_env = spark.conf.get(JDBC_USER_ENV_CONF, None)
+            password_env = spark.conf.get(JDBC_PASSWORD_ENV_CONF, None)
+            if driver:
+                properties["driver"] = driver
+            if user_env:
+                properties["user"] = os.environ[user_env]
+            if password_env:
+                properties["password"] = os.environ[password_env]
     if jdbc_url is None:
         if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("pass jdbc_url: an embedded database is only reachable in a local session")
+            raise ValueError(f"set {JDBC_URL_CONF}: an embedded database is only reachable in a local session")
         jdbc_url = f"jdbc:derby:memory:spillway_{uuid.uuid4().hex[:12]};create=true"
         properties = {"driver": DERBY_DRIVER}
     return JdbcTable(jdbc_url, table, properties or {})

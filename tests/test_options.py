@@ -54,3 +54,20 @@ def test_command_line():
     assert args.job == "event-protobuf-ingest" and args.on_error == "skip" and args.batch_size == 1000
     with pytest.raises(SystemExit):
         build_parser().parse_args(["event-protobuf-ingest", "--topic", "t", "--group", "g", "--checkpoint", "/c"])
+
+
+def test_jdbc_target_from_session_settings(spark, monkeypatch):
+    from spillway.plans import captures
+
+    monkeypatch.setenv("SPILLWAY_TEST_DB_USER", "loader")  # a made-up user name for the test
+    spark.conf.set(captures.JDBC_URL_CONF, "jdbc:derby:memory:settings_test;create=true")
+    spark.conf.set(captures.JDBC_DRIVER_CONF, captures.DERBY_DRIVER)
+    spark.conf.set(captures.JDBC_USER_ENV_CONF, "SPILLWAY_TEST_DB_USER")
+    try:
+        t = captures.derby_table(spark, "people")
+        assert t.url == "jdbc:derby:memory:settings_test;create=true"
+        assert t.properties == {"driver": captures.DERBY_DRIVER, "user": "loader"}
+    finally:
+        for key in (captures.JDBC_URL_CONF, captures.JDBC_DRIVER_CONF, captures.JDBC_USER_ENV_CONF):
+            spark.conf.unset(key)
+    assert captures.derby_table(spark, "people").url.startswith("jdbc:derby:memory:spillway_")
