@@ -71,3 +71,20 @@ def test_jdbc_target_from_session_settings(spark, monkeypatch):
         for key in (captures.JDBC_URL_CONF, captures.JDBC_DRIVER_CONF, captures.JDBC_USER_ENV_CONF):
             spark.conf.unset(key)
     assert captures.derby_table(spark, "people").url.startswith("jdbc:derby:memory:spillway_")
+
+
+def test_command_line_runs_jobs_end_to_end(spark, small_dir, workdir):
+    from spillway.plans.cli import run
+
+    log = f"{small_dir}/topic_event_store.parquet"
+    common = ["--topic", "event_store", "--log-path", log, "--trigger", "available_now", "--on-error", "skip"]
+    run(["event-topic-tail", "--group", "event-tail", "--checkpoint", f"{workdir}/c1",
+         "--lines-path", f"{workdir}/lines", "--commits-path", f"{workdir}/commits", *common])
+    total = spark.read.parquet(log).count()
+    assert spark.read.parquet(f"{workdir}/lines").count() == total
+    commits = spark.read.parquet(f"{workdir}/commits")
+    assert commits.select("partition").distinct().count() == spark.read.parquet(log).select("partition").distinct().count()
+    run(["event-exactly-once", "--group", "event-loader", "--checkpoint", f"{workdir}/c2",
+         "--target", f"{workdir}/exact", *common])
+    stored = spark.read.parquet(f"{workdir}/exact")
+    assert stored.count() == stored.select("partition", "offset").distinct().count() > 0
