@@ -16,6 +16,7 @@ an embedded in-memory Derby database, which only a local session can reach.
 
 from __future__ import annotations
 
+import os
 import uuid
 from functools import reduce
 
@@ -97,7 +98,7 @@ JDBC_USER_ENV_CONF = "spillway.jdbc.userEnv"
 JDBC_PASSWORD_ENV_CONF = "spillway.jdbc.passwordEnv"
 
 
-def derby_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
+def target_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
     """The relational target ``table``.
 
     ``jdbc_url``, else the session setting ``spillway.jdbc.url`` (with
@@ -108,8 +109,6 @@ def derby_table(spark: SparkSession, table: str, jdbc_url: str | None = None, pr
     if jdbc_url is None:
         jdbc_url = spark.conf.get(JDBC_URL_CONF, None)
         if jdbc_url is not None and properties is None:
-            import os
-
             properties = {}
             driver = spark.conf.get(JDBC_DRIVER_CONF, None)
             user_env = spark.conf.get(JDBC_USER_ENV_CONF, None)
@@ -239,7 +238,7 @@ def _drain(query) -> None:
 
 
 def kv_text_to_table(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
-    target = derby_table(spark, "test_data", jdbc_url)
+    target = target_table(spark, "test_data", jdbc_url)
     _drain(jobs.kv_text_to_table(spark, topic_source(folder, "processed_data", group_id="kv-loader"), target.append,
                                  _opts(spark, "kv_text_to_table")))
     return target.read(spark)
@@ -251,19 +250,19 @@ def _people_json(spark: SparkSession, folder: str, topic: str, target: JdbcTable
 
 
 def people_json_to_table(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
-    target = derby_table(spark, "people", jdbc_url)
+    target = target_table(spark, "people", jdbc_url)
     _people_json(spark, folder, "processed_data", target, "people_json_to_table")
     return target.read(spark)
 
 
 def event_topic_people_json_to_table(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
-    target = derby_table(spark, "people", jdbc_url)
+    target = target_table(spark, "people", jdbc_url)
     _people_json(spark, folder, "event_store", target, "event_topic_people_json_to_table")
     return target.read(spark)
 
 
 def people_table_combined(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
-    target = derby_table(spark, "people", jdbc_url)
+    target = target_table(spark, "people", jdbc_url)
     _people_json(spark, folder, "processed_data", target, "people_json_processed_data")
     _people_json(spark, folder, "event_store", target, "people_json_event_store")
     return target.read(spark)
@@ -275,7 +274,7 @@ def run_event_ingest(spark: SparkSession, source: TopicSource, target: JdbcTable
 
 
 def event_protobuf_ingest(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
-    target = derby_table(spark, "event_store", jdbc_url)
+    target = target_table(spark, "event_store", jdbc_url)
     base = _work(spark, "event_protobuf_ingest")
     run_event_ingest(spark, topic_source(folder, "event_store", group_id="event-loader"), target, f"{base}/checkpoint")
     return target.read(spark)
@@ -350,7 +349,7 @@ _PAIR_SCHEMA = T.StructType(
 def stream_fan_out(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
     base = _work(spark, "stream_fan_out")
     raw, pairs = ParquetTable(f"{base}/raw"), ParquetTable(f"{base}/pair")
-    target = derby_table(spark, "test_data", jdbc_url)
+    target = target_table(spark, "test_data", jdbc_url)
     _drain(jobs.kv_text_to_table(spark, topic_source(folder, "processed_data", group_id="kv-loader"), target.append,
                                  _opts(spark, "stream_fan_out"), raw_copy=raw.append, pair_copy=pairs.append))
     r = raw.read(spark, _LINE_SCHEMA).select(F.lit("raw").alias("branch"), "partition", "offset", "line",
@@ -382,19 +381,19 @@ def _outbox_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _stream_outbox_to_jdbc(spark: SparkSession, folder: str, name: str, target: JdbcTable, opts: jobs.JobOptions) -> None:
-    write = jobs._retrying(target.append, opts)
+    write = jobs.retrying(target.append, opts)
     query = runner.start(_outbox_stream(spark, folder, name), lambda b, i: write(b), opts.checkpoint, opts.trigger)
     runner.drain(query)
 
 
 def jdbc_append(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
-    target = derby_table(spark, "event_outbox", jdbc_url)
+    target = target_table(spark, "event_outbox", jdbc_url)
     _stream_outbox_to_jdbc(spark, folder, "event_outbox", target, _opts(spark, "jdbc_append"))
     return target.read(spark)
 
 
 def jdbc_batched_retry(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
-    target = derby_table(spark, "event_outbox", jdbc_url)
+    target = target_table(spark, "event_outbox", jdbc_url)
     target.batch_size = 1000
     opts = _opts(spark, "jdbc_batched_retry", max_retries=5)
     _stream_outbox_to_jdbc(spark, folder, "event_outbox", target, opts)

@@ -58,7 +58,7 @@ def _not_malformed(exc: BaseException) -> bool:
     return not isinstance(exc, dec.MalformedMessageError)
 
 
-def _retrying(write: Writer, opts: JobOptions) -> Writer:
+def retrying(write: Writer, opts: JobOptions) -> Writer:
     return with_retries(write, opts.max_retries, opts.retry_backoff_seconds, _not_malformed)
 
 
@@ -69,7 +69,7 @@ def _screen(decoded: DataFrame, opts: JobOptions) -> DataFrame:
         if problem is not None:
             raise dec.MalformedMessageError(problem)
     elif opts.rejects is not None:
-        _retrying(opts.rejects, opts)(dec.rejects(decoded))
+        retrying(opts.rejects, opts)(dec.rejects(decoded))
     return dec.good_rows(decoded)
 
 
@@ -111,17 +111,17 @@ def kv_text_to_table(
     Both branches come from the same read of each micro-batch. ``raw_copy``
     and ``pair_copy`` also receive each branch with the message positions.
     """
-    write = _retrying(target, opts)
+    write = retrying(target, opts)
 
     def deliver(good: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         raw = decoded.select("line")
         if print_raw:
             print_lines(raw)
         if raw_copy is not None:
-            _retrying(raw_copy, opts)(decoded.select("partition", "offset", "line"))
+            retrying(raw_copy, opts)(decoded.select("partition", "offset", "line"))
         write(project.kv_project(good))
         if pair_copy is not None:
-            _retrying(pair_copy, opts)(
+            retrying(pair_copy, opts)(
                 good.select("partition", "offset", F.col("key_text").alias("key"), F.col("value_text").alias("value"))
             )
 
@@ -132,7 +132,7 @@ def people_json_to_table(
     spark: SparkSession, source: TopicSource, target: Writer, opts: JobOptions, strict: bool = True
 ) -> StreamingQuery:
     """Bind JSON people and append name, timestamp, country, job, image to ``target``."""
-    write = _retrying(target, opts)
+    write = retrying(target, opts)
 
     def deliver(good: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         write(project.people_project(good))
@@ -142,7 +142,7 @@ def people_json_to_table(
 
 def event_protobuf_ingest(spark: SparkSession, source: TopicSource, target: Writer, opts: JobOptions) -> StreamingQuery:
     """Decode Protobuf events and append their first eight fields to ``target``."""
-    write = _retrying(target, opts)
+    write = retrying(target, opts)
 
     def deliver(good: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         write(project.event_project(good))
@@ -195,9 +195,9 @@ def _tail(
                     )
                 )
             if copy is not None:
-                _retrying(copy, opts)(out.select("partition", "offset", "line", "error"))
+                retrying(copy, opts)(out.select("partition", "offset", "line", "error"))
             if opts.rejects is not None:
-                _retrying(opts.rejects, opts)(dec.rejects(decoded))
+                retrying(opts.rejects, opts)(dec.rejects(decoded))
             if commits is not None:
                 commits.commit(batch.select("topic", "partition", "offset"), batch_id)
         finally:
@@ -244,7 +244,7 @@ def event_exactly_once(
     spark: SparkSession, source: TopicSource, table: PositionKeyedTable, opts: JobOptions
 ) -> StreamingQuery:
     """Load decoded events keyed by topic position: retries and restarts add no duplicates."""
-    write = _retrying(table.write_batch, opts)
+    write = retrying(table.write_batch, opts)
 
     def deliver(good: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         write(good.select(*EXACTLY_ONCE_COLUMNS), batch_id)
@@ -261,7 +261,7 @@ def route_processed_data(
         routed = route_by_format(source.spread(batch)).persist()
         try:
             for name, write in routes.items():
-                _retrying(write, opts)(routed.where(F.col("route") == name))
+                retrying(write, opts)(routed.where(F.col("route") == name))
         finally:
             routed.unpersist()
 

@@ -64,13 +64,13 @@ def test_jdbc_target_from_session_settings(spark, monkeypatch):
     spark.conf.set(captures.JDBC_DRIVER_CONF, captures.DERBY_DRIVER)
     spark.conf.set(captures.JDBC_USER_ENV_CONF, "SPILLWAY_TEST_DB_USER")
     try:
-        t = captures.derby_table(spark, "people")
+        t = captures.target_table(spark, "people")
         assert t.url == "jdbc:derby:memory:settings_test;create=true"
         assert t.properties == {"driver": captures.DERBY_DRIVER, "user": "loader"}
     finally:
         for key in (captures.JDBC_URL_CONF, captures.JDBC_DRIVER_CONF, captures.JDBC_USER_ENV_CONF):
             spark.conf.unset(key)
-    assert captures.derby_table(spark, "people").url.startswith("jdbc:derby:memory:spillway_")
+    assert captures.target_table(spark, "people").url.startswith("jdbc:derby:memory:spillway_")
 
 
 def test_command_line_runs_jobs_end_to_end(spark, small_dir, workdir):
