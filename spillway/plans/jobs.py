@@ -2,8 +2,9 @@
 
 Every job reads its topic once per micro-batch, decodes it with the
 operators in :mod:`spillway.operators`, and hands the batch to its sinks in
-``foreachBatch``. The decoded batch is persisted while its branches are
-written and released afterwards. There is no shuffle between source and
+``foreachBatch``. When several actions read the decoded batch (an error
+check, rejects, more than one branch) it is persisted while they run and
+released afterwards. There is no shuffle between source and
 sink: each batch is one narrow stage from scan to write.
 
 Malformed messages either stop the job (``on_error="fail"``, the default),
@@ -79,16 +80,25 @@ def _run(
     opts: JobOptions,
     decode: Callable[[DataFrame], DataFrame],
     deliver: Callable[[DataFrame, DataFrame, int], None],
+    deliveries: int = 1,
 ) -> StreamingQuery:
-    """Stream ``source``; per batch: decode, screen errors, deliver good rows."""
+    """Stream ``source``; per batch: decode, screen errors, deliver good rows.
+
+    ``deliveries`` is how many actions ``deliver`` runs on the batch. The
+    decoded batch is cached only when more than one action reads it.
+    """
+    reads = deliveries + (opts.on_error == "fail") + (opts.on_error == "skip" and opts.rejects is not None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(source.spread(batch)).persist()
+        decoded = decode(source.spread(batch))
+        if reads > 1:
+            decoded = decoded.persist()
         try:
             good = _screen(decoded, opts)
             deliver(good, decoded, batch_id)
         finally:
-            decoded.unpersist()
+            if reads > 1:
+                decoded.unpersist()
 
     stream = source.stream(spark, opts.checkpoint)
     return runner.start(stream, handle, opts.checkpoint, opts.trigger, opts.name)
@@ -125,7 +135,8 @@ def kv_text_to_table(
                 good.select("partition", "offset", F.col("key_text").alias("key"), F.col("value_text").alias("value"))
             )
 
-    return _run(spark, source, opts, dec.decode_kv, deliver)
+    branches = 1 + print_raw + (raw_copy is not None) + (pair_copy is not None)
+    return _run(spark, source, opts, dec.decode_kv, deliver, branches)
 
 
 def people_json_to_table(
@@ -163,7 +174,8 @@ def people_protobuf_console(
         if copy is not None:
             copy(lines)
 
-    return _run(spark, source, opts, lambda b: dec.decode_protobuf(b, PEOPLE, fields=["name", "job"]), deliver)
+    branches = print_out + (copy is not None)
+    return _run(spark, source, opts, lambda b: dec.decode_protobuf(b, PEOPLE, fields=["name", "job"]), deliver, branches)
 
 
 def _tail(
