@@ -78,3 +78,71 @@ def test_json_good_plus_rejected_plus_dropped_is_the_input(spark, payloads):
                        or not (p.decode("utf-8", "replace").lstrip(" \t\r\n")[4].isalnum()
                                or p.decode("utf-8", "replace").lstrip(" \t\r\n")[4] in "_$")))
     assert good + bad + dropped == len(payloads)
+
+
+_scalar = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=6),
+                    st.decimals(allow_nan=False, allow_infinity=False, places=2, min_value=-1000, max_value=1000))
+_value = st.recursive(_scalar, lambda inner: st.one_of(st.lists(inner, max_size=2),
+                                                       st.dictionaries(st.text(max_size=3), inner, max_size=2)),
+                      max_leaves=3)
+_key = st.one_of(st.sampled_from(["id", "name", "timestamp", "country", "job", "image"]),
+                 st.sampled_from(["Name", "age", ""]), st.text(max_size=4))
+
+
+def _render(pairs, spacing, tail):
+    import json as _json
+
+    def dump(v):
+        if hasattr(v, "as_tuple"):
+            return str(v)
+        return _json.dumps(v, ensure_ascii=False, default=float)
+
+    body = ("," + spacing).join(f"{_json.dumps(k)}:{spacing}{dump(v)}" for k, v in pairs)
+    return "{" + spacing + body + spacing + "}" + tail
+
+
+# JSON documents made up for the test, some cut short or followed by text.
+_documents = st.lists(
+    st.builds(_render, st.lists(st.tuples(_key, _value), max_size=4), st.sampled_from(["", " ", "\n "]),
+              st.sampled_from(["", " x", "}", "\n"])).map(lambda s: s.encode())
+    | st.builds(lambda s, n: s[:n], st.builds(_render, st.lists(st.tuples(_key, _scalar), max_size=3),
+                                               st.just(""), st.just("")), st.integers(0, 30)).map(lambda s: s.encode())
+    | st.sampled_from([b"null", b" null", b"[]", b"'x'", b"", b"1"]),
+    min_size=1, max_size=30,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_documents)
+def test_json_binding_agrees_with_python(spark, payloads):
+    from .test_text_json import _looks_numeric, _python_strict
+
+    out = {r.offset: r for r in dec.decode_json(_log(spark, payloads)).collect()}
+    fields = ["id", "name", "timestamp", "country", "job", "image"]
+    for i, p in enumerate(payloads):
+        want = _python_strict(p.decode("utf-8", "replace"))
+        if want == "dropped":
+            assert i not in out
+            continue
+        got = out[i]
+        if want == "error":
+            assert got.error, p
+        else:
+            assert got.error is None, (p, got.error)
+            vals = tuple("number" if (v is not None and w == "number" and _looks_numeric(v)) else v
+                         for v, w in zip((got[f] for f in fields), want))
+            assert vals == want, p
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=": a\t\r\nλ", max_size=8)), min_size=1, max_size=40))
+def test_key_value_split_agrees_with_python(spark, lines):
+    payloads = [None if s is None else s.encode() for s in lines]
+    out = {r.offset: r for r in dec.decode_kv(_log(spark, payloads)).collect()}
+    for i, s in enumerate(lines):
+        got = out[i]
+        if s is None or (s and set(s) == {":"}):
+            assert got.malformed and got.key_text is None and got.value_text is None
+        else:
+            parts = s.split(":")
+            assert (got.key_text, got.value_text, got.malformed) == (parts[0], parts[1] if len(parts) > 1 else "", False)

@@ -106,11 +106,14 @@ def _python_strict(text, strict=True):
     def refuse(c):
         raise ValueError(c)
 
+    class Obj(list):
+        """The key/value pairs of a JSON object, in order."""
+
     try:
-        obj, _ = json.JSONDecoder(object_pairs_hook=list, parse_constant=refuse).raw_decode(s)
+        obj, _ = json.JSONDecoder(object_pairs_hook=Obj, parse_constant=refuse).raw_decode(s)
     except ValueError:
         return "error"
-    if not isinstance(obj, list) or any(not isinstance(p, tuple) for p in obj):
+    if not isinstance(obj, Obj):
         return "error"
     values = {}
     for k, v in obj:
@@ -118,7 +121,7 @@ def _python_strict(text, strict=True):
             if strict:
                 return "error"
             continue
-        if isinstance(v, (list, dict)):
+        if isinstance(v, list):
             return "error"
         values[k] = v
 
