@@ -260,3 +260,21 @@ def test_protobuf_backend_defaults_to_arrow(spark):
 
     assert protobuf.DEFAULT_BACKEND == "arrow"
     assert isinstance(protobuf.native_available(spark), bool)
+
+
+def test_stream_over_several_micro_batches_equals_the_batch_result(spark, small_dir, workdir):
+    from collections import Counter
+
+    from spillway.operators import decode as dec
+    from spillway.operators import project
+
+    captured = spark.read.parquet(f"{small_dir}/topic_event_store.parquet")
+    log = FileTopicLog(f"{workdir}/topics")
+    log.mirror(captured.repartition(6, "partition"), "event_store")
+    table = ParquetTable(f"{workdir}/out")
+    source = log.source("event_store", max_files_per_trigger=1)
+    query = jobs.event_protobuf_ingest(spark, source, table.append, _opts(workdir))
+    runner.drain(query)
+    assert len([p for p in query.recentProgress if p.numInputRows]) > 1
+    batch = project.event_project(dec.good_rows(dec.decode_protobuf(captured, EVENT_STORE)))
+    assert Counter(map(tuple, table.read(spark).collect())) == Counter(map(tuple, batch.collect()))
