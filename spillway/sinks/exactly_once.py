@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spillway import storage
 
@@ -55,7 +56,8 @@ class PositionKeyedTable:
         ranges = batch.groupBy(t, p).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
         ranges = ranges.select(F.col(t).alias("_t"), F.col(p).alias("_p"), "_lo", "_hi")
         n = ranges.count()
-        stored = spark.read.parquet(self.path).where(F.col(BATCH_COLUMN) != int(batch_id)).select(t, p, o)
+        schema = T.StructType(batch.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        stored = spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_COLUMN) != int(batch_id)).select(t, p, o)
         if n == 0:
             return batch
         if n <= SCAN_FILTER_RANGES:
@@ -76,5 +78,9 @@ class PositionKeyedTable:
         ).select(t, p, o)
         return batch.join(stored, list(self.key), "left_anti")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BATCH_COLUMN)
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """The stored rows; pass ``schema`` when no batch may have written rows yet."""
+        if schema is not None:
+            schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(self.path).drop(BATCH_COLUMN)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from spillway import storage
+
 # Waiting rows are flushed at least this often.
 DEFAULT_TRIGGER = "200 milliseconds"
 # Drain what is there now, in as many micro-batches as the source allows, then stop.
@@ -64,11 +66,12 @@ class ParquetTable:
         df.write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        from spillway import storage
-
-        if schema is not None and not storage.exists(spark, self.path):
+        """The rows appended so far; with ``schema``, also before any rows were written."""
+        if schema is None:
+            return spark.read.parquet(self.path)
+        if not storage.exists(spark, self.path):
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.path)
+        return spark.read.schema(schema).parquet(self.path)
 
 
 COMMIT_SCHEMA = T.StructType(
@@ -105,8 +108,6 @@ class GroupCommits:
         ).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        from spillway import storage
-
         if not storage.exists(spark, self.path):
             return spark.createDataFrame([], COMMIT_SCHEMA)
         return spark.read.schema(COMMIT_SCHEMA).parquet(self.path)

@@ -278,3 +278,15 @@ def test_stream_over_several_micro_batches_equals_the_batch_result(spark, small_
     assert len([p for p in query.recentProgress if p.numInputRows]) > 1
     batch = project.event_project(dec.good_rows(dec.decode_protobuf(captured, EVENT_STORE)))
     assert Counter(map(tuple, table.read(spark).collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_a_first_batch_with_nothing_decodable(spark, workdir):
+    log = FileTopicLog(f"{workdir}/topics")
+    # Only a tombstone and a corrupt payload, made up for the test.
+    log.mirror(_events(spark, [(0, 0, None), (0, 1, b"\x00")]), "event_store")
+    table = PositionKeyedTable(f"{workdir}/exact")
+    opts = _opts(workdir)
+    runner.drain(jobs.event_exactly_once(spark, log.source("event_store"), table, opts))
+    log.mirror(_events(spark, [(0, 2, "a")]), "event_store")
+    runner.drain(jobs.event_exactly_once(spark, log.source("event_store"), table, opts))
+    assert [(r.partition, r.offset) for r in table.read(spark).collect()] == [(0, 2)]
