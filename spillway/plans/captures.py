@@ -562,3 +562,12 @@ def event_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
         .select("partition", "timestamp", F.col("_m.created_at").alias("created_at"), F.col("_m.error").alias("error"))
     )
     return offsets.delivery_delay(decoded)
+
+
+def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return offsets.hot_keys(read_all_topics(spark, folder))
+
+
+def event_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=["event_name"])
+    return offsets.name_variants(dec.good_rows(d), "event_name")
