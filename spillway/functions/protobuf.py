@@ -533,7 +533,7 @@ def _column_values(arr: pa.Array) -> list:
         return [dict(zip(names, vals)) if ok else None for ok, vals in zip(valid, zip(*kids))] if kids else [
             {} if ok else None for ok in valid]
     if _has_time(t):
-        return _convert_times(arr.to_pylist(), t)
+        return [_convert_times(v, t) for v in arr.to_pylist()]
     return arr.to_pylist()
 
 

@@ -226,3 +226,51 @@ def test_a_time_beyond_spark_timestamps_rejects_only_its_message(spark):
     assert rows[1]["error"] is None and rows[1]["event_name"] == "click"
     raw = _decode(spark, [huge.hex(), EVENT_HEX], EVENT_STORE, raw=True)
     assert raw[0]["error"] and raw[1]["created_at"].asDict() == {"seconds": 1704067207, "nanos": 179575000}
+
+
+def test_generic_presence_times_maps_and_wrappers(spark):
+    from google.protobuf import descriptor_pb2, duration_pb2, timestamp_pb2, wrappers_pb2
+
+    FD = descriptor_pb2.FieldDescriptorProto
+    fds = descriptor_pb2.FileDescriptorSet()
+    for dep in (timestamp_pb2, duration_pb2, wrappers_pb2):
+        dep.DESCRIPTOR.CopyToProto(fds.file.add())
+    f = fds.file.add(name="x.proto", package="x", syntax="proto3")
+    f.dependency.extend(["google/protobuf/timestamp.proto", "google/protobuf/duration.proto",
+                         "google/protobuf/wrappers.proto"])
+    sub = f.message_type.add(name="Sub")
+    sub.field.add(name="v", number=1, type=FD.TYPE_INT32, label=FD.LABEL_OPTIONAL)
+    m = f.message_type.add(name="M")
+    m.field.add(name="d", number=1, type=FD.TYPE_MESSAGE, type_name=".google.protobuf.Duration", label=FD.LABEL_OPTIONAL)
+    m.field.add(name="ts", number=2, type=FD.TYPE_MESSAGE, type_name=".google.protobuf.Timestamp", label=FD.LABEL_REPEATED)
+    entry = m.nested_type.add(name="SubsEntry")
+    entry.options.map_entry = True
+    entry.field.add(name="key", number=1, type=FD.TYPE_INT64, label=FD.LABEL_OPTIONAL)
+    entry.field.add(name="value", number=2, type=FD.TYPE_MESSAGE, type_name=".x.Sub", label=FD.LABEL_OPTIONAL)
+    m.field.add(name="subs", number=3, type=FD.TYPE_MESSAGE, type_name=".x.M.SubsEntry", label=FD.LABEL_REPEATED)
+    m.oneof_decl.add(name="choice")
+    m.field.add(name="a", number=4, type=FD.TYPE_STRING, label=FD.LABEL_OPTIONAL, oneof_index=0)
+    m.field.add(name="b", number=5, type=FD.TYPE_INT32, label=FD.LABEL_OPTIONAL, oneof_index=0)
+    m.oneof_decl.add(name="_opt")
+    m.field.add(name="opt", number=6, type=FD.TYPE_INT32, label=FD.LABEL_OPTIONAL, oneof_index=1, proto3_optional=True)
+    m.field.add(name="w", number=7, type=FD.TYPE_MESSAGE, type_name=".google.protobuf.StringValue", label=FD.LABEL_OPTIONAL)
+    m.field.add(name="fl", number=8, type=FD.TYPE_FLOAT, label=FD.LABEL_REPEATED)
+    mt = MessageType(fds.SerializeToString(), "x.M")
+    schema = mt.spark_schema()
+    assert isinstance(schema["d"].dataType, T.DayTimeIntervalType)
+    rows = [
+        {"d": datetime.timedelta(seconds=90, microseconds=5),
+         "ts": [datetime.datetime(2026, 3, 2, 1, 2, 3, 4), datetime.datetime(1969, 12, 31, 23, 59, 59)],
+         "subs": {1: {"v": 2}, -3: {"v": 0}}, "a": None, "b": 0, "opt": 0, "w": {"value": ""}, "fl": [1.5, -2.0]},
+        {"d": None, "ts": [], "subs": {}, "a": "hi", "b": None, "opt": None, "w": None, "fl": None},
+    ]
+    df = spark.createDataFrame(rows, schema)
+    enc = df.select(to_protobuf_column(F.struct(*df.columns), mt).alias("value"))
+    back = [r.m.asDict(recursive=True) for r in enc.select(from_protobuf_column(F.col("value"), mt).alias("m")).collect()]
+    first, second = back
+    assert first["d"] == rows[0]["d"] and first["ts"] == rows[0]["ts"]
+    assert first["subs"] == {1: {"v": 2}, -3: {"v": 0}}
+    # Fields with presence keep a set zero and read NULL when absent.
+    assert (first["a"], first["b"], first["opt"], first["w"]) == (None, 0, 0, {"value": ""})
+    assert (second["a"], second["b"], second["opt"], second["w"], second["d"]) == ("hi", None, None, None, None)
+    assert first["fl"] == [1.5, -2.0] and second["fl"] == [] and second["ts"] == []
