@@ -170,22 +170,28 @@ def event_protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Both binary topics decoded with the type each is meant to carry, as nested rows.
+    """Both binary topics decoded with the type each is meant to carry, as typed rows.
 
-    ``message`` holds the decoded struct (events keep their nested
-    ``created_at`` with exact nanoseconds), ``error`` the reason a payload
-    did not decode.
+    ``event`` holds decoded EventStore messages (``created_at`` as a nested
+    struct with exact nanoseconds) and ``person`` decoded People messages;
+    each row fills the column of its topic's type. ``error`` gives the reason
+    a payload did not decode.
     """
+    kinds = (("event", "event_store", EVENT_STORE), ("person", "people_protobuf", PEOPLE))
+    schemas = {col: mt.spark_schema(True) for col, _, mt in kinds}
     parts = []
-    for topic, mt in (("event_store", EVENT_STORE), ("people_protobuf", PEOPLE)):
-        d = read_topic(spark, folder, topic, spread=True).withColumn("_m", from_protobuf_column(F.col("value"), mt, raw_timestamps=True))
-        names = [f.name for f in mt.spark_schema(True).fields]
+    for col, topic, mt in kinds:
+        d = read_topic(spark, folder, topic, spread=True).withColumn(
+            "_m", from_protobuf_column(F.col("value"), mt, raw_timestamps=True)
+        )
+        typed = {
+            c: (F.when(F.col("_m.error").isNull(), F.struct(*[F.col("_m")[f.name].alias(f.name) for f in schemas[c].fields]))
+                if c == col else F.lit(None).cast(schemas[c])).alias(c)
+            for c in schemas
+        }
         parts.append(
-            d.select(
-                "topic", "partition", "offset", F.lit(mt.full_name).alias("message_type"),
-                F.to_json(F.when(F.col("_m.error").isNull(), F.struct(*[F.col("_m")[n].alias(n) for n in names]))).alias("message"),
-                F.col("_m.error").alias("error"),
-            )
+            d.select("topic", "partition", "offset", F.lit(mt.full_name).alias("message_type"),
+                     typed["event"], typed["person"], F.col("_m.error").alias("error"))
         )
     return reduce(DataFrame.unionByName, parts)
 
