@@ -109,7 +109,7 @@ def run(argv: list[str] | None = None) -> None:
         source.commits = commits.read(spark)
     rejects = ParquetTable(args.rejects_path).append if args.rejects_path else None
     opts = jobs.JobOptions(
-        checkpoint=args.checkpoint, on_error=args.on_error, rejects=rejects, trigger=args.trigger,
+        checkpoint=args.checkpoint, on_error=args.on_error, rejects=rejects, commits=commits, trigger=args.trigger,
         max_retries=args.max_retries, name=f"{args.job}-{args.topic}",
     )
     copy = ParquetTable(args.lines_path).append if args.lines_path else None

@@ -39,12 +39,15 @@ class JobOptions:
     """Settings every job shares.
 
     ``trigger`` is a processing-time interval (flush at least this often)
-    or ``"available_now"`` to drain the topic and stop.
+    or ``"available_now"`` to drain the topic and stop. ``commits`` records
+    the group's progress after each delivered batch, in the shape of a
+    broker's commit history (the checkpoint stays what a restart reads).
     """
 
     checkpoint: str
     on_error: str = "fail"
     rejects: Writer | None = None
+    commits: GroupCommits | None = None
     trigger: str = runner.DEFAULT_TRIGGER
     max_retries: int = DEFAULT_MAX_RETRIES
     retry_backoff_seconds: float = 0.2
@@ -96,6 +99,8 @@ def _run(
         try:
             good = _screen(decoded, opts)
             deliver(good, decoded, batch_id)
+            if opts.commits is not None:
+                opts.commits.commit(batch.select("topic", "partition", "offset"), batch_id)
         finally:
             if reads > 1:
                 decoded.unpersist()
@@ -210,8 +215,9 @@ def _tail(
                 retrying(copy, opts)(out.select("partition", "offset", "line", "error"))
             if opts.rejects is not None:
                 retrying(opts.rejects, opts)(dec.rejects(decoded))
-            if commits is not None:
-                commits.commit(batch.select("topic", "partition", "offset"), batch_id)
+            progress = commits or opts.commits
+            if progress is not None:
+                progress.commit(batch.select("topic", "partition", "offset"), batch_id)
         finally:
             decoded.unpersist()
 
@@ -274,6 +280,8 @@ def route_processed_data(
         try:
             for name, write in routes.items():
                 retrying(write, opts)(routed.where(F.col("route") == name))
+            if opts.commits is not None:
+                opts.commits.commit(batch.select("topic", "partition", "offset"), batch_id)
         finally:
             routed.unpersist()
 

@@ -290,3 +290,18 @@ def test_a_first_batch_with_nothing_decodable(spark, workdir):
     log.mirror(_events(spark, [(0, 2, "a")]), "event_store")
     runner.drain(jobs.event_exactly_once(spark, log.source("event_store"), table, opts))
     assert [(r.partition, r.offset) for r in table.read(spark).collect()] == [(0, 2)]
+
+
+def test_ingest_records_group_progress_for_the_lag_report(spark, workdir):
+    from spillway.operators.offsets import consumer_lag
+
+    log = FileTopicLog(f"{workdir}/topics")
+    log.mirror(_events(spark, FIRST), "event_store")
+    commits = GroupCommits(f"{workdir}/commits", "event-loader")
+    table = ParquetTable(f"{workdir}/out")
+    opts = _opts(workdir, commits=commits)
+    runner.drain(jobs.event_protobuf_ingest(spark, log.source("event_store"), table.append, opts))
+    log.mirror(_events(spark, SECOND), "event_store")
+    lag = {(r.partition): r.lag for r in consumer_lag(commits.read(spark), log.read(spark, "event_store")).collect()}
+    # Partition 0 has one new message, partition 1 one, and partition 2 is new.
+    assert lag == {0: 1, 1: 1, 2: 1}
