@@ -50,25 +50,50 @@ def latest_committed_offsets(commits: DataFrame, log: DataFrame) -> DataFrame:
     return out.select("group_id", "topic", "partition", "committed", "committed_at", "commits", usable.alias("usable"))
 
 
+# Offsets per block of the lag count; a group reads single offsets of one block only.
+LAG_BLOCK = 1 << 16
+
+
 def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Messages each group still has to read in every partition of its topics.
 
     ``lag`` counts distinct offsets at or after the resume point, so skipped
-    offsets do not count. The log is reduced once to its distinct positions;
-    partition bounds come from that same aggregate. The resume table (one
-    row per group and partition) is broadcast when small and joined on the
-    partition only, so partitions with nothing left still get a row.
+    offsets do not count. The log is reduced once to its distinct positions
+    and, from those, to counts per block of ``LAG_BLOCK`` offsets. A group's
+    lag is the sum of the blocks after its resume block plus the offsets at
+    or after the resume point inside that block: each group reads single
+    offsets of one block only, however many groups read a topic. Partition
+    bounds come from the same per-position aggregate.
     """
     per_offset = _distinct_offsets(log).select("topic", "partition", "offset")
     bounds = per_offset.groupBy("topic", "partition").agg(
         F.min("offset").alias("earliest"), (F.max("offset") + 1).alias("log_end")
     )
     resume = resume_offsets(commits, log, bounds=bounds).select("group_id", "topic", "partition", "resume", "log_end")
-    small = resume.count() <= BROADCAST_PARTITIONS_LIMIT
-    joined = per_offset.join(F.broadcast(resume) if small else resume, ["topic", "partition"])
-    return joined.groupBy("group_id", "topic", "partition", "resume", "log_end").agg(
-        F.count(F.when(F.col("offset") >= F.col("resume"), 1)).cast("long").alias("lag")
+    block = F.floor(F.col("offset") / F.lit(LAG_BLOCK)).cast("long")
+    blocks = per_offset.groupBy("topic", "partition", block.alias("block")).agg(F.count(F.lit(1)).alias("n"))
+    starts = resume.select(
+        "group_id", "topic", "partition", "resume", F.floor(F.col("resume") / F.lit(LAG_BLOCK)).cast("long").alias("block")
+    )
+    small = starts.count() <= BROADCAST_PARTITIONS_LIMIT
+    s = F.broadcast(starts) if small else starts
+    whole_blocks = (
+        blocks.join(s.withColumnRenamed("block", "_rb"), ["topic", "partition"])
+        .where(F.col("block") > F.col("_rb"))
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.sum("n").alias("_after"))
+    )
+    in_block = (
+        per_offset.withColumn("block", block)
+        .join(s, ["topic", "partition", "block"])
+        .where(F.col("offset") >= F.col("resume"))
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.count(F.lit(1)).alias("_head"))
     )
+    keys = ["group_id", "topic", "partition"]
+    out = resume.join(whole_blocks, keys, "left").join(in_block, keys, "left")
+    lag = F.coalesce(F.col("_after"), F.lit(0)) + F.coalesce(F.col("_head"), F.lit(0))
+    return out.select("group_id", "topic", "partition", "resume", "log_end", lag.cast("long").alias("lag"))
 
 
 def producer_retries(log: DataFrame) -> DataFrame:
