@@ -1,6 +1,6 @@
 """Command line for the ingest jobs.
 
-    spark-submit --py-files spillway.zip -m spillway event-protobuf-ingest \\
+    spark-submit --py-files spillway.zip spillway/__main__.py event-protobuf-ingest \\
         --topic event_store --group event-loader --checkpoint hdfs:///checkpoints/event-ingest \\
         --bootstrap-servers broker:9092 \\
         --jdbc-url jdbc:postgresql://db:5432/app --target public.event_store \\
