@@ -52,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--commits-path", help="commit history to resume from and to record progress in")
     p.add_argument("--partitions", help="comma-separated partitions to read (default: all)")
     p.add_argument("--min-partitions", type=int)
+    p.add_argument("--max-files-per-trigger", type=int, help="file logs: new files per micro-batch")
+    p.add_argument("--max-offsets-per-trigger", type=int, help="Kafka: messages per micro-batch")
     p.add_argument("--target", help="target table (JDBC) or folder (file targets)")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-driver")
@@ -84,6 +86,8 @@ def _source(args) -> TopicSource:
         group_id=args.group,
         commits=None,
         min_partitions=args.min_partitions,
+        **({"max_files_per_trigger": args.max_files_per_trigger} if args.max_files_per_trigger else {}),
+        max_offsets_per_trigger=args.max_offsets_per_trigger,
     )
 
 

@@ -30,6 +30,9 @@ from spillway.records import ENVELOPE, ENVELOPE_COLUMNS
 BROADCAST_PARTITIONS_LIMIT = 200_000
 
 _GLOB_CHARS = set("*?[]{}\\")
+# New files a file-log micro-batch takes at most, so a backlog is drained in
+# bounded batches rather than one batch holding the whole log.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
 def stream_path(path: str) -> str:
@@ -66,7 +69,7 @@ class TopicSource:
     starting: str = "earliest"
     group_id: str | None = None
     commits: DataFrame | None = None
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
     max_offsets_per_trigger: int | None = None
     discovery_interval_ms: int = 10_000
     min_partitions: int | None = None
