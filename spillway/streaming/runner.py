@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spillway import storage
+from spillway.session import ship_package
 
 # Waiting rows are flushed at least this often.
 DEFAULT_TRIGGER = "200 milliseconds"
@@ -35,6 +36,9 @@ def start(
     trigger: str = DEFAULT_TRIGGER,
     name: str | None = None,
 ) -> StreamingQuery:
+    # Handlers create Arrow UDFs in the stream's own thread; ship the package
+    # to the executors now, from the thread that owns the session.
+    ship_package(stream.sparkSession)
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if name:
         w = w.queryName(name)
