@@ -67,7 +67,7 @@ class FileTopicLog:
         spark = df.sparkSession
         marker = self._lock(spark, topic)
         try:
-            ends = partition_bounds(self.read(spark, topic)).select("partition", F.col("log_end").alias("_end"))
+            existing = storage.exists(spark, self.topic_path(topic))
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
             tagged = df.select(
                 F.col("key").cast("binary").alias("key"),
@@ -90,10 +90,14 @@ class FileTopicLog:
             counts = numbered.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_c"))
             before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
             bases = counts.withColumn("_base", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-            bases = bases.join(ends, "partition", "left").select(
-                "partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first")
-            )
-            if bases.count() <= BROADCAST_COUNTS_LIMIT:
+            if existing:
+                ends = partition_bounds(self.read(spark, topic)).select("partition", F.col("log_end").alias("_end"))
+                bases = bases.join(ends, "partition", "left")
+            else:
+                bases = bases.withColumn("_end", F.lit(0).cast("long"))
+            bases = bases.select("partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first"))
+            # At most one row per log partition and scan task: bounded without counting.
+            if num_partitions * numbered.rdd.getNumPartitions() <= BROADCAST_COUNTS_LIMIT:
                 bases = F.broadcast(bases)
             positioned = numbered.join(bases, ["partition", "_task"]).select(
                 "key", "value", F.lit(topic).alias("topic"), "partition",
