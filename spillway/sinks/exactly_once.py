@@ -55,23 +55,24 @@ class PositionKeyedTable:
         t, p, o = self.key
         ranges = batch.groupBy(t, p).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
         ranges = ranges.select(F.col(t).alias("_t"), F.col(p).alias("_p"), "_lo", "_hi")
-        n = ranges.count()
         schema = T.StructType(batch.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
         stored = spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_COLUMN) != int(batch_id)).select(t, p, o)
-        if n == 0:
+        # One row per topic partition of the batch; fetch at most a short list.
+        spans = ranges.limit(SCAN_FILTER_RANGES + 1).collect()
+        if not spans:
             return batch
-        if n <= SCAN_FILTER_RANGES:
-            # One row per topic partition of the batch: a short list.
-            spans = ranges.collect()
+        if len(spans) <= SCAN_FILTER_RANGES:
             cond = None
             for r in spans:
                 c = (F.col(t) == r["_t"]) & (F.col(p) == r["_p"]) & F.col(o).between(r["_lo"], r["_hi"])
                 cond = c if cond is None else cond | c
+            small = True
         else:
-            lo, hi = ranges.agg(F.min("_lo"), F.max("_hi")).collect()[0]
+            lo, hi, n = ranges.agg(F.min("_lo"), F.max("_hi"), F.count(F.lit(1))).collect()[0]
             cond = F.col(o).between(lo, hi)
+            small = n <= BROADCAST_RANGES_LIMIT
         stored = stored.where(cond)
-        if n <= BROADCAST_RANGES_LIMIT:
+        if small:
             ranges = F.broadcast(ranges)
         stored = stored.join(
             ranges, (stored[t] == ranges["_t"]) & (stored[p] == ranges["_p"]) & stored[o].between(ranges["_lo"], ranges["_hi"])
