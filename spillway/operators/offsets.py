@@ -58,20 +58,29 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Messages each group still has to read in every partition of its topics.
 
     ``lag`` counts distinct offsets at or after the resume point, so skipped
-    offsets do not count. The log is reduced once to its distinct positions
-    and, from those, to counts per block of ``LAG_BLOCK`` offsets. A group's
-    lag is the sum of the blocks after its resume block plus the offsets at
-    or after the resume point inside that block: each group reads single
-    offsets of one block only, however many groups read a topic. Partition
-    bounds come from the same per-position aggregate.
+    offsets do not count. The log is reduced once to counts of distinct
+    offsets per block of ``LAG_BLOCK`` offsets (with each block's least and
+    greatest offset); that small table is checkpointed and gives the
+    partition bounds too. A group's lag is the sum of the blocks after its
+    resume block plus the distinct offsets at or after the resume point
+    inside that block, read from the log for those blocks only: each group
+    touches one block, however many groups read a topic.
     """
-    per_offset = _distinct_offsets(log).select("topic", "partition", "offset")
-    bounds = per_offset.groupBy("topic", "partition").agg(
-        F.min("offset").alias("earliest"), (F.max("offset") + 1).alias("log_end")
+    from spillway import storage
+
+    spark = log.sparkSession
+    storage.checkpoint_root(spark)
+    block = F.floor(F.col("offset") / F.lit(LAG_BLOCK)).cast("long")
+    positions = log.select("topic", "partition", "offset").distinct()
+    blocks = (
+        positions.groupBy("topic", "partition", block.alias("block"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        .checkpoint(eager=True)
+    )
+    bounds = blocks.groupBy("topic", "partition").agg(
+        F.min("lo").alias("earliest"), (F.max("hi") + 1).alias("log_end")
     )
     resume = resume_offsets(commits, log, bounds=bounds).select("group_id", "topic", "partition", "resume", "log_end")
-    block = F.floor(F.col("offset") / F.lit(LAG_BLOCK)).cast("long")
-    blocks = per_offset.groupBy("topic", "partition", block.alias("block")).agg(F.count(F.lit(1)).alias("n"))
     starts = resume.select(
         "group_id", "topic", "partition", "resume", F.floor(F.col("resume") / F.lit(LAG_BLOCK)).cast("long").alias("block")
     )
@@ -84,11 +93,11 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("_after"))
     )
     in_block = (
-        per_offset.withColumn("block", block)
+        log.select("topic", "partition", "offset", block.alias("block"))
         .join(s, ["topic", "partition", "block"])
         .where(F.col("offset") >= F.col("resume"))
         .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("_head"))
+        .agg(F.countDistinct("offset").alias("_head"))
     )
     keys = ["group_id", "topic", "partition"]
     out = resume.join(whole_blocks, keys, "left").join(in_block, keys, "left")
