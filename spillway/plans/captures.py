@@ -141,30 +141,36 @@ def _work(spark: SparkSession, name: str) -> str:
 
 
 def text_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each processed_data message as one UTF-8 line (invalid bytes replaced), with its position."""
     return dec.decode_text(read_topic(spark, folder, "processed_data", spread=True)).select("partition", "offset", "line")
 
 
 def kv_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each processed_data line split at ':' into key and value; lines of only colons and NULLs are malformed."""
     d = dec.decode_kv(read_topic(spark, folder, "processed_data", spread=True))
     return d.select("partition", "offset", F.col("key_text").alias("key"), F.col("value_text").alias("value"), "malformed")
 
 
 def json_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """processed_data bound strictly to the six JSON person fields, with a reason for every value that does not conform."""
     d = dec.decode_json(read_topic(spark, folder, "processed_data", spread=True), PERSON_JSON_FIELDS, strict=True)
     return d.select("partition", "offset", *PERSON_JSON_FIELDS, "error")
 
 
 def json_to_table_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Like json_to_table, but keys outside the six person fields are ignored."""
     d = dec.decode_json(read_topic(spark, folder, "processed_data", spread=True), PERSON_JSON_FIELDS, strict=False)
     return d.select("partition", "offset", *PERSON_JSON_FIELDS, "error")
 
 
 def people_protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """people_protobuf decoded as People messages, with a reason for every undecodable one."""
     d = dec.decode_protobuf(read_topic(spark, folder, "people_protobuf", spread=True), PEOPLE)
     return d.select("partition", "offset", *PERSON_PROTO_COLUMNS, "error")
 
 
 def event_protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """event_store decoded as EventStore messages (created_at to the microsecond), with reasons for rejects."""
     d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE)
     return d.select("partition", "offset", *EVENT_COLUMNS, "error")
 
@@ -197,11 +203,13 @@ def protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_fail(spark: SparkSession, folder: str) -> DataFrame:
+    """people_protobuf decoded with the stop policy: evaluating it fails at a malformed message, naming its position."""
     d = dec.fail_on_error(dec.decode_protobuf(read_topic(spark, folder, "people_protobuf", spread=True), PEOPLE))
     return d.select("partition", "offset", *PERSON_PROTO_COLUMNS)
 
 
 def malformed_skip(spark: SparkSession, folder: str) -> DataFrame:
+    """The event_store messages the decoder sets aside: position, bytes and reason."""
     return dec.rejects(dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=[]))
 
 
@@ -209,23 +217,28 @@ def malformed_skip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_project(spark: SparkSession, folder: str) -> DataFrame:
+    """The people-table columns of the JSON people on processed_data (id dropped, nothing deduplicated)."""
     return project.people_project(dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data", spread=True))))
 
 
 def event_project(spark: SparkSession, folder: str) -> DataFrame:
+    """The event-table columns (first eight fields) of the decodable event_store messages."""
     d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=EVENT_TABLE_COLUMNS)
     return project.event_project(dec.good_rows(d))
 
 
 def people_sentence(spark: SparkSession, folder: str) -> DataFrame:
+    """One 'The Person <name> is adult (job <job>)' line per people_outbox row."""
     return project.with_people_sentence(read_table(spark, folder, "people_outbox")).select("person_id", "line")
 
 
 def people_render(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer's 'Received: Name=...' line per people_outbox row."""
     return project.with_people_received(read_table(spark, folder, "people_outbox")).select("person_id", "line")
 
 
 def event_render(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer's 'Received: Event Store ID=...' line per event_outbox row, created_at in Protobuf text form."""
     return project.with_event_received(read_table(spark, folder, "event_outbox")).select("outbox_id", "line")
 
 
@@ -233,6 +246,7 @@ MIN_AGE = 18
 
 
 def row_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """event_outbox rows whose user_id is at least 18."""
     return project.row_filter(read_table(spark, folder, "event_outbox"), F.col("user_id") >= MIN_AGE)
 
 
@@ -244,6 +258,7 @@ def _drain(query) -> None:
 
 
 def kv_text_to_table(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """The text job over processed_data: raw lines printed, key/value pairs appended to test_data; returns the table."""
     target = target_table(spark, "test_data", jdbc_url)
     _drain(jobs.kv_text_to_table(spark, topic_source(folder, "processed_data", group_id="kv-loader"), target.append,
                                  _opts(spark, "kv_text_to_table")))
@@ -256,18 +271,21 @@ def _people_json(spark: SparkSession, folder: str, topic: str, target: JdbcTable
 
 
 def people_json_to_table(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """The JSON person job over processed_data into the people table; returns the table."""
     target = target_table(spark, "people", jdbc_url)
     _people_json(spark, folder, "processed_data", target, "people_json_to_table")
     return target.read(spark)
 
 
 def event_topic_people_json_to_table(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """The JSON person job run against event_store into the people table; returns the table."""
     target = target_table(spark, "people", jdbc_url)
     _people_json(spark, folder, "event_store", target, "event_topic_people_json_to_table")
     return target.read(spark)
 
 
 def people_table_combined(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """The people table after both JSON person jobs (processed_data and event_store) appended to it."""
     target = target_table(spark, "people", jdbc_url)
     _people_json(spark, folder, "processed_data", target, "people_json_processed_data")
     _people_json(spark, folder, "event_store", target, "people_json_event_store")
@@ -275,11 +293,13 @@ def people_table_combined(spark: SparkSession, folder: str, jdbc_url: str | None
 
 
 def run_event_ingest(spark: SparkSession, source: TopicSource, target: JdbcTable, checkpoint: str, rejects=None) -> None:
+    """Run the event ingest job with malformed messages set aside until the topic is drained."""
     opts = jobs.JobOptions(checkpoint=checkpoint, on_error="skip", rejects=rejects, trigger=runner.AVAILABLE_NOW)
     _drain(jobs.event_protobuf_ingest(spark, source, target.append, opts))
 
 
 def event_protobuf_ingest(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """The Protobuf event job over event_store into the event_store table; returns the table."""
     target = target_table(spark, "event_store", jdbc_url)
     base = _work(spark, "event_protobuf_ingest")
     run_event_ingest(spark, topic_source(folder, "event_store", group_id="event-loader"), target, f"{base}/checkpoint")
@@ -287,6 +307,7 @@ def event_protobuf_ingest(spark: SparkSession, folder: str, jdbc_url: str | None
 
 
 def people_protobuf_console(spark: SparkSession, folder: str) -> DataFrame:
+    """The console job over people_protobuf: one sentence printed per person; returns the printed lines."""
     copy = ParquetTable(f"{_work(spark, 'people_protobuf_console')}/printed")
     _drain(jobs.people_protobuf_console(spark, topic_source(folder, "people_protobuf", group_id="people-console"),
                                         _opts(spark, "people_protobuf_console"), copy=copy.append))
@@ -314,14 +335,17 @@ def _tail(spark: SparkSession, folder: str, topic: str, group: str, name: str, j
 
 
 def people_topic_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """The person tail: a Received line or a reject reason per people_protobuf message."""
     return _tail(spark, folder, "people_protobuf", "people-tail", "people_topic_tail", jobs.people_topic_tail)
 
 
 def event_topic_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """The event tail: a Received line or a reject reason per event_store message."""
     return _tail(spark, folder, "event_store", "event-tail", "event_topic_tail", jobs.event_topic_tail)
 
 
 def event_sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded events loaded once per topic position into the position-keyed table; returns the table."""
     base = _work(spark, "event_sink_exactly_once")
     table = PositionKeyedTable(f"{base}/event_store")
     opts = jobs.JobOptions(checkpoint=f"{base}/checkpoint", on_error="skip", trigger=runner.AVAILABLE_NOW)
@@ -336,6 +360,7 @@ _ROUTE_SCHEMA = T.StructType(
 
 
 def processed_data_route_by_format(spark: SparkSession, folder: str) -> DataFrame:
+    """processed_data split in one read into pair, person and reject tables; returns their union."""
     base = _work(spark, "processed_data_route_by_format")
     tables = {r: ParquetTable(f"{base}/{r}") for r in ("pair", "person", "reject")}
     _drain(jobs.route_processed_data(spark, topic_source(folder, "processed_data"),
@@ -353,6 +378,7 @@ _PAIR_SCHEMA = T.StructType(
 
 
 def stream_fan_out(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """One read of processed_data feeding a printed raw branch and a key/value branch; returns both branches."""
     base = _work(spark, "stream_fan_out")
     raw, pairs = ParquetTable(f"{base}/raw"), ParquetTable(f"{base}/pair")
     target = target_table(spark, "test_data", jdbc_url)
@@ -393,12 +419,14 @@ def _stream_outbox_to_jdbc(spark: SparkSession, folder: str, name: str, target:
 
 
 def jdbc_append(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """event_outbox streamed into a relational table with plain inserts; returns the table."""
     target = target_table(spark, "event_outbox", jdbc_url)
     _stream_outbox_to_jdbc(spark, folder, "event_outbox", target, _opts(spark, "jdbc_append"))
     return target.read(spark)
 
 
 def jdbc_batched_retry(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """event_outbox streamed into a relational table in batches of 1000 rows with up to five retries; returns the table."""
     target = target_table(spark, "event_outbox", jdbc_url)
     target.batch_size = 1000
     opts = _opts(spark, "jdbc_batched_retry", max_retries=5)
@@ -411,12 +439,14 @@ def _destination(spark: SparkSession, name: str, partitions: int = PUBLISH_PARTI
 
 
 def people_protobuf_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """people_outbox encoded as People messages and published without a key; returns the bytes per person."""
     out = publish_protobuf(read_table(spark, folder, "people_outbox"), PEOPLE, "people_protobuf",
                            _destination(spark, "people_protobuf_publish"), keep=["person_id"])
     return out.select("person_id", "value")
 
 
 def event_protobuf_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """event_outbox encoded as EventStore messages and published without a key; returns the bytes per row."""
     out = publish_protobuf(read_table(spark, folder, "event_outbox"), EVENT_STORE, "event_store",
                            _destination(spark, "event_protobuf_publish"), keep=["outbox_id"])
     return out.select("outbox_id", "value")
@@ -436,24 +466,28 @@ def protobuf_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each encoded event_outbox row landed in a new four-partition topic."""
     out = publish_protobuf(read_table(spark, folder, "event_outbox"), EVENT_STORE, "event_store_out",
                            _destination(spark, "publish_receipts"), keep=["outbox_id"])
     return out.select("outbox_id", "topic", "partition", "offset")
 
 
 def keyed_text_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """text_outbox published as UTF-8 key and value bytes; returns what was published."""
     out = publish_keyed_text(read_table(spark, folder, "text_outbox"), "processed_data",
                              _destination(spark, "keyed_text_publish"), keep=["message_id"])
     return out.select("message_id", "key", "value")
 
 
 def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """text_outbox published as 'key:value' text to a separate topic; returns the published text."""
     out = publish_kv_lines(read_table(spark, folder, "text_outbox"), "processed_data", "processed_data_out",
                            _destination(spark, "kv_publish"), keep=["message_id"])
     return out.select("message_id", F.col("value").cast("string").alias("value"))
 
 
 def file_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """text_outbox appended to a new file-backed topic log of four partitions; returns the log."""
     log = FileTopicLog(f"{_work(spark, 'file_log_append')}/topics")
     rows = read_table(spark, folder, "text_outbox").select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
@@ -463,6 +497,7 @@ def file_log_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_json_to_protobuf(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON people of processed_data re-encoded as People messages, by source position."""
     people = dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data", spread=True)))
     encoded = encode_rows(people, PEOPLE, PERSON_PROTO_COLUMNS).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
@@ -474,6 +509,7 @@ def people_json_to_protobuf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_protobuf_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """event_outbox encoded, decoded and encoded again, with flags for equality at each step."""
     outbox = read_table(spark, folder, "event_outbox")
     encoded = encode_rows(outbox, EVENT_STORE, EVENT_COLUMNS)
     decoded = encoded.withColumn("_d", from_protobuf_column(F.col("value"), EVENT_STORE))
@@ -512,14 +548,17 @@ def _envelope_copy(spark: SparkSession, name: str, source: TopicSource, commits:
 
 
 def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every envelope of event_store read as a stream from the earliest offset."""
     return _envelope_copy(spark, "topic_scan", topic_source(folder, "event_store", group_id="event-scan"))
 
 
 def topic_start_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """event_store read as a stream started at its end: nothing until messages are appended."""
     return _envelope_copy(spark, "topic_start_latest", topic_source(folder, "event_store", starting="latest"))
 
 
 def topic_partition_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """event_store read for its three smallest partition numbers only."""
     log = read_topic(spark, folder, "event_store")
     # The partition numbers of one topic: a short list.
     first_three = [r["partition"] for r in log.select("partition").distinct().orderBy("partition").limit(3).collect()]
@@ -527,6 +566,7 @@ def topic_partition_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_resume_committed(spark: SparkSession, folder: str, group_id: str = "event-loader") -> DataFrame:
+    """event_store read from a consumer group's last usable commit per partition."""
     base = _work(spark, "topic_resume_committed")
     history = read_table(spark, folder, "group_offsets")
     src = topic_source(folder, "event_store", starting="committed", group_id=group_id, commits=history)
@@ -537,30 +577,37 @@ def topic_resume_committed(spark: SparkSession, folder: str, group_id: str = "ev
 
 
 def topic_format_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and bytes per topic, partition and payload format over the three topics."""
     return census.topic_format_census(read_all_topics(spark, folder, spread=True))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event_store partition: rejected messages, tombstones among them, their offset range, and all messages."""
     return census.reject_summary(dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=[]))
 
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offset range, messages, repeated rows, unused offsets and time range."""
     return offsets.partition_offset_ranges(read_all_topics(spark, folder))
 
 
 def latest_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group's last commit per topic partition and whether it lies in the log."""
     return offsets.latest_committed_offsets(read_table(spark, folder, "group_offsets"), read_all_topics(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages each group still has to read in every partition of the topics it commits for."""
     return offsets.consumer_lag(read_table(spark, folder, "group_offsets"), read_all_topics(spark, folder))
 
 
 def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: payloads a producer sent again at later offsets."""
     return offsets.producer_retries(read_all_topics(spark, folder))
 
 
 def event_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event_store partition: delay from event time to broker time (counts and quantiles)."""
     log = read_topic(spark, folder, "event_store", spread=True)
     timed = log.select("partition", "timestamp", "value")
     decoded = dec.good_rows(
@@ -571,9 +618,11 @@ def event_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, the ten keys holding the most messages."""
     return offsets.hot_keys(read_all_topics(spark, folder))
 
 
 def event_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Event names grouped after folding case, whitespace and hyphens, with the spellings seen."""
     d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=["event_name"])
     return offsets.name_variants(dec.good_rows(d), "event_name")
