@@ -22,6 +22,7 @@ import functools
 import operator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -351,6 +352,24 @@ def _row_plan(descriptor_set: bytes, full_name: str, raw_ts: bool, fields: tuple
     return read, len(order), positions, [f.name for f in chosen], types
 
 
+def _payload_views(values: pa.Array) -> list:
+    """Each payload as a slice of the Arrow data buffer (None for NULL), without copying."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    n = len(values)
+    if n == 0:
+        return []
+    _, offsets_buf, data_buf = values.buffers()[:3]
+    width = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    offsets = np.frombuffer(offsets_buf, dtype=width)[values.offset: values.offset + n + 1].tolist()
+    data = memoryview(data_buf) if data_buf is not None else memoryview(b"")
+    valid = values.is_valid().to_pylist() if values.null_count else None
+    return [
+        data[offsets[i]:offsets[i + 1]] if valid is None or valid[i] else None
+        for i in range(n)
+    ]
+
+
 def _decode_batch(values: pa.Array, mt: MessageType, raw_ts: bool, fields: tuple | None) -> pa.Array:
     cls = _message_class(mt.descriptor_set, mt.full_name)
     read, width, positions, names, types = _row_plan(mt.descriptor_set, mt.full_name, raw_ts, fields)
@@ -359,7 +378,7 @@ def _decode_batch(values: pa.Array, mt: MessageType, raw_ts: bool, fields: tuple
     prefix = f"Error parsing message with type '{mt.full_name}': "
     rows: list = []
     errors: list = []
-    for payload in values.to_pylist():
+    for payload in _payload_views(values):
         if payload is None:
             rows.append(empty)
             errors.append("null value (tombstone)")
