@@ -463,6 +463,35 @@ def from_protobuf_column(
     return udf(payload)
 
 
+def decode_errors_by_key(key: Column, payload: Column, types: dict[str, MessageType]) -> Column:
+    """Why each payload does not decode as the message type its key names.
+
+    NULL when it decodes; ``"no message type"`` for keys without a type.
+    Checks a column that mixes message types (such as several topics) in one
+    Arrow-batched pass, without splitting it by key first.
+    """
+    def errors(keys: pa.Array, values: pa.Array) -> pa.Array:
+        key_list = keys.to_pylist()
+        out: list = [None] * len(key_list)
+        views = _payload_views(values)
+        classes = {k: _message_class(mt.descriptor_set, mt.full_name) for k, mt in types.items()}
+        for i, (k, v) in enumerate(zip(key_list, views)):
+            cls = classes.get(k)
+            if cls is None:
+                out[i] = "no message type"
+            elif v is None:
+                out[i] = "null value (tombstone)"
+            else:
+                try:
+                    cls.FromString(v)
+                except Exception as exc:
+                    out[i] = f"undecodable {types[k].full_name}: {exc}"
+        return pa.array(out, type=pa.string())
+
+    ship_package()
+    return F.arrow_udf(errors, T.StringType()).asNondeterministic()(key, payload)
+
+
 # --------------------------------------------------------------------------
 # Python values -> message (encode side).
 

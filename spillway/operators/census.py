@@ -7,13 +7,11 @@ message with the same decoders the jobs use.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions.json_bind import bind_json_object, is_null_literal
-from spillway.functions.protobuf import MessageType, from_protobuf_column
+from spillway.functions.protobuf import MessageType, decode_errors_by_key
 from spillway.functions.text import kv_key, kv_malformed, kv_value, utf8_text
 from spillway.records import EVENT_STORE, PEOPLE, PERSON_JSON_FIELDS
 
@@ -29,31 +27,21 @@ def classify_formats(log: DataFrame, binary_formats: dict[str, tuple[str, Messag
     literal null), the topic's own Protobuf type from ``binary_formats``
     (``topic -> (format name, message type)``; by default ``event`` on
     event_store and ``person`` on people_protobuf), ``text`` (a key/value
-    line on processed_data), else ``malformed``.
+    line on processed_data), else ``malformed``. One pass: each message is
+    checked against its own topic's type in a single Arrow-batched step.
     """
     binary_formats = binary_formats or {"event_store": ("event", EVENT_STORE), "people_protobuf": ("person", PEOPLE)}
-    line = utf8_text(F.col("value"))
-    base = log.withColumn("_line", line)
-    parts = []
-    # The Protobuf decode is a Python stage; run it only on its own topic's rows.
-    for topic, (name, mt) in binary_formats.items():
-        part = base.where(F.col("topic") == topic).withColumn(
-            "_pb_error", from_protobuf_column(F.col("value"), mt, fields=[])["error"]
-        ).withColumn("_binary", F.lit(name))
-        parts.append(part)
-    rest = base.where(~F.col("topic").isin(list(binary_formats))).withColumn(
-        "_pb_error", F.lit("not decoded")
-    ).withColumn("_binary", F.lit(None).cast("string"))
-    parts.append(rest)
-    allrows = reduce(DataFrame.unionByName, parts)
+    names = F.create_map(*[x for t, (name, _) in binary_formats.items() for x in (F.lit(t), F.lit(name))])
+    pb_error = decode_errors_by_key(F.col("topic"), F.col("value"), {t: mt for t, (_, mt) in binary_formats.items()})
+    staged = log.withColumn("_line", utf8_text(F.col("value"))).withColumn("_pb_error", pb_error)
     fmt = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(_json_ok(F.col("_line")), F.lit("json_person"))
-        .when(F.col("_pb_error").isNull() & F.col("_binary").isNotNull(), F.col("_binary"))
+        .when(F.col("_pb_error").isNull(), names[F.col("topic")])
         .when((F.col("topic") == "processed_data") & ~kv_malformed(F.col("_line")), F.lit("text"))
         .otherwise(F.lit("malformed"))
     )
-    return allrows.withColumn("format", fmt).drop("_line", "_pb_error", "_binary")
+    return staged.withColumn("format", fmt).drop("_line", "_pb_error")
 
 
 def topic_format_census(log: DataFrame) -> DataFrame:
