@@ -274,3 +274,17 @@ def test_generic_presence_times_maps_and_wrappers(spark):
     assert (first["a"], first["b"], first["opt"], first["w"]) == (None, 0, 0, {"value": ""})
     assert (second["a"], second["b"], second["opt"], second["w"], second["d"]) == ("hi", None, None, None, None)
     assert first["fl"] == [1.5, -2.0] and second["fl"] == [] and second["ts"] == []
+
+
+def test_errors_by_key_check_each_payload_against_its_own_type(spark):
+    from spillway.functions.protobuf import decode_errors_by_key
+
+    person = bytes.fromhex("0a034164611201741a02554b22036465762a0169")
+    rows = [("e", bytes.fromhex(EVENT_HEX)), ("p", person), ("p", bytes.fromhex("0a0561")), ("e", None),
+            ("x", person)]  # the truncated payload is made up for the test
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "i int, k string, v binary")
+    got = [r.err for r in df.select("i", decode_errors_by_key(F.col("k"), F.col("v"), {"e": EVENT_STORE, "p": PEOPLE})
+                                    .alias("err")).orderBy("i").collect()]
+    assert got[0] is None and got[1] is None
+    assert got[2].startswith("undecodable ingest.People")
+    assert got[3] == "null value (tombstone)" and got[4] == "no message type"
