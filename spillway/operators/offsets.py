@@ -111,10 +111,16 @@ def producer_retries(log: DataFrame) -> DataFrame:
     Log rows repeated at one position count once. A payload is retried when
     the same key and value (NULL keys compare equal) occupy more than one
     offset of the partition; tombstones are not payloads and are left out.
-    Grouping on the payload itself spreads a busy key over the shuffle.
+    Payloads are compared by SHA-256 digests of key and value, so the
+    shuffles carry 64 bytes per message instead of the payloads, and
+    grouping on the payload spreads a busy key over the shuffle.
     """
-    positions = log.where(F.col("value").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
-    per_payload = positions.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("copies"))
+    digests = log.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset",
+        F.sha2(F.col("key"), 256).alias("_k"), F.sha2(F.col("value"), 256).alias("_v"),
+    )
+    positions = digests.dropDuplicates(["topic", "partition", "offset"])
+    per_payload = positions.groupBy("topic", "partition", "_k", "_v").agg(F.count(F.lit(1)).alias("copies"))
     return per_payload.groupBy("topic", "partition").agg(
         F.sum("copies").alias("messages"),
         F.sum(F.col("copies") - 1).alias("retried_messages"),
