@@ -7,20 +7,25 @@ message's partition from its key (or its value when there is no key), gives
 it the next offset of that partition and stamps the append time. One writer
 per topic is enforced with a marker file.
 
-Offsets are assigned without funnelling a partition through one task: rows
-are numbered inside their own (log partition, scan task) group, each task's
-count per partition feeds a tiny prefix sum that gives the task its first
-offset, and a broadcast join of those firsts places every row.
+Offsets are assigned without funnelling a partition through one task and
+without shuffling payloads: each scan task numbers its own rows per log
+partition (in arrival order, vectorised per Arrow batch), each task's count
+per partition feeds a tiny prefix sum that gives the task its first offset,
+and a broadcast join of those firsts places every row.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spillway import storage
+from spillway.session import ship_package
 from spillway.records import ENVELOPE, ENVELOPE_COLUMNS
 from spillway.sources.topics import TopicSource, partition_bounds
 
@@ -30,6 +35,23 @@ LOG_APPEND_TIME = 1
 BROADCAST_COUNTS_LIMIT = 1_000_000
 
 
+def _number_within_task(batches):
+    """Adds ``_n``: each row's index among the rows of its log partition in
+    this task, counting across the task's Arrow batches in arrival order."""
+    counters: dict[int, int] = {}
+    for batch in batches:
+        parts = batch.column(batch.schema.get_field_index("partition")).to_numpy(zero_copy_only=False)
+        local = np.empty(len(parts), dtype=np.int64)
+        if len(parts):
+            order = np.argsort(parts, kind="stable")
+            uniq, starts, counts = np.unique(parts[order], return_index=True, return_counts=True)
+            base = np.array([counters.get(int(u), 0) for u in uniq], dtype=np.int64)
+            local[order] = np.arange(len(parts)) - np.repeat(starts, counts) + np.repeat(base, counts)
+            for u, b, c in zip(uniq.tolist(), base.tolist(), counts.tolist()):
+                counters[u] = b + c
+        yield batch.append_column("_n", pa.array(local, pa.int64()))
+
+
 class TopicWriterBusy(RuntimeError):
     """Another writer holds the topic."""
 
@@ -77,13 +99,14 @@ class FileTopicLog:
                 .cast("int")
                 .alias("partition"),
                 F.spark_partition_id().alias("_task"),
-                F.monotonically_increasing_id().alias("_seq"),
             )
-            # Number rows inside each (log partition, scan task): the shuffle
-            # key includes the task, so a busy partition spreads over tasks.
-            local = Window.partitionBy("partition", "_task").orderBy("_seq")
-            numbered = tagged.withColumn("_n", F.row_number().over(local) - 1).drop("_seq")
-            # Task ids and sequence numbers must not change on recomputation:
+            # Number rows inside each (log partition, scan task) within the
+            # task itself: rows of a task arrive in order, so no shuffle of
+            # the payloads is needed.
+            ship_package(spark)
+            out_schema = T.StructType(tagged.schema.fields + [T.StructField("_n", T.LongType())])
+            numbered = tagged.mapInArrow(_number_within_task, out_schema)
+            # Task ids and the numbering must not change on recomputation:
             # cut the lineage once, into the shared checkpoint folder.
             storage.checkpoint_root(spark)
             numbered = numbered.checkpoint(eager=True)

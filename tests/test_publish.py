@@ -92,3 +92,21 @@ def test_kv_publish_refuses_its_input_topic(spark, workdir):
     out = publish_kv_lines(spark.createDataFrame([(None, None), ("a", "b:c"), ("", "")], "key string, value string"),
                            "processed_data", "out", dest)
     assert sorted(bytes(r.value).decode() for r in out.collect()) == [":", "a:b:c", "null:null"]
+
+
+def test_numbering_continues_across_arrow_batches_of_a_task(spark, workdir):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        log = FileTopicLog(f"{workdir}/topics")
+        rows = spark.range(0, 500, numPartitions=3).select(
+            (F.col("id") % 11).cast("string").cast("binary").alias("key"), F.col("id").cast("string").cast("binary").alias("value")
+        )
+        log.append(rows, "t", 4)
+        stored = log.read(spark, "t").collect()
+        assert len(stored) == 500
+        _check_offsets(stored)
+        assert sorted(bytes(r.value).decode() for r in stored) == sorted(str(i) for i in range(500))
+    finally:
+        spark.conf.set(key, old)
