@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -411,8 +411,6 @@ _NATIVE_OPTIONS = {"mode": "PERMISSIVE", "emit.default.values": "true", "upcast.
 
 def native_available(spark=None) -> bool:
     """True when Spark's Protobuf functions can be planned in this session."""
-    from pyspark.sql import SparkSession
-
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return False
