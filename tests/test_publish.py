@@ -1,6 +1,8 @@
 """Publishing: offsets in a file-backed topic log, receipts, encodings."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spillway.functions.protobuf import from_protobuf_column
@@ -110,3 +112,29 @@ def test_numbering_continues_across_arrow_batches_of_a_task(spark, workdir):
         assert sorted(bytes(r.value).decode() for r in stored) == sorted(str(i) for i in range(500))
     finally:
         spark.conf.set(key, old)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["", "a", "b", "ключ"])), st.one_of(st.none(), st.text(max_size=5))),
+             min_size=1, max_size=60),
+    st.integers(1, 5),
+    st.integers(1, 4),
+)
+def test_append_property(spark, rows, partitions, tasks):
+    from spillway import storage
+
+    log = FileTopicLog(f"{storage.work_dir(spark, 'append-property')}/topics")
+    df = spark.createDataFrame(rows, "key string, value string").repartition(tasks).select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+    log.append(df, "t", partitions)
+    stored = log.read(spark, "t").collect()
+    assert len(stored) == len(rows)
+    _check_offsets(stored)
+    where = {}
+    for r in stored:
+        if r.key is not None:
+            where.setdefault(bytes(r.key), set()).add(r.partition)
+    assert all(len(p) == 1 for p in where.values())
+    assert all(0 <= r.partition < partitions for r in stored)
