@@ -122,8 +122,6 @@ def test_numbering_continues_across_arrow_batches_of_a_task(spark, workdir):
     st.integers(1, 4),
 )
 def test_append_property(spark, rows, partitions, tasks):
-    from spillway import storage
-
     log = FileTopicLog(f"{storage.work_dir(spark, 'append-property')}/topics")
     df = spark.createDataFrame(rows, "key string, value string").repartition(tasks).select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
