@@ -61,6 +61,11 @@ TOPIC_TABLES = {
     "people_protobuf": "topic_people_protobuf",
 }
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+# Session settings naming a relational target for the jobs that load tables.
+JDBC_URL_CONF = "spillway.jdbc.url"
+JDBC_DRIVER_CONF = "spillway.jdbc.driver"
+JDBC_USER_ENV_CONF = "spillway.jdbc.userEnv"
+JDBC_PASSWORD_ENV_CONF = "spillway.jdbc.passwordEnv"
 # Partitions of the topics the publishing jobs create.
 PUBLISH_PARTITIONS = 4
 
@@ -85,19 +90,14 @@ def topic_source(folder: str, topic: str, **options) -> TopicSource:
 def read_topic(spark: SparkSession, folder: str, topic: str, spread: bool = False) -> DataFrame:
     """A captured topic as a batch. ``spread`` for reads feeding a decoder;
     aggregations need no spreading, their partial aggregates already run per scan task."""
-    return topic_source(folder, topic, min_partitions=None if not spread else spark.sparkContext.defaultParallelism).read(spark)
+    min_partitions = spark.sparkContext.defaultParallelism if spread else None
+    return topic_source(folder, topic, min_partitions=min_partitions).read(spark)
 
 
 def read_all_topics(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_topic(spark, folder, t, spread) for t in TOPIC_TABLES])
 
 
-JDBC_URL_CONF = "spillway.jdbc.url"
-JDBC_DRIVER_CONF = "spillway.jdbc.driver"
-JDBC_USER_ENV_CONF = "spillway.jdbc.userEnv"
-JDBC_PASSWORD_ENV_CONF = "spillway.jdbc.passwordEnv"
-
-
 def target_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
     """The relational target ``table``.
 
