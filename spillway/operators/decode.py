@@ -110,13 +110,9 @@ def rejects(df: DataFrame) -> DataFrame:
 
 def first_error(df: DataFrame) -> str | None:
     """The description of one malformed message in ``df``, or None."""
-    row = (
-        df.where(F.col("error").isNotNull())
-        .select(malformed_message(F.col("topic"), F.col("partition"), F.col("offset"), F.col("error")).alias("m"))
-        .limit(1)
-        .collect()
-    )
-    return row[0]["m"] if row else None
+    # One aggregate: a limit would look through a clean batch in several growing jobs.
+    message = malformed_message(F.col("topic"), F.col("partition"), F.col("offset"), F.col("error"))
+    return df.agg(F.min(F.when(F.col("error").isNotNull(), message))).first()[0]
 
 
 class MalformedMessageError(RuntimeError):

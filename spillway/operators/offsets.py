@@ -155,7 +155,8 @@ TOP_KEY_BUCKETS = 64
 def hot_keys(log: DataFrame, top: int = 10) -> DataFrame:
     """Per topic, the ``top`` message keys holding the most messages.
 
-    Messages without a key are left out. Counting is a partial aggregate per
+    ``share`` is of all the topic's messages, those without a key included.
+    Counting is a partial aggregate per
     (topic, key); the ranking runs in two phases: within hash buckets of
     keys, then over the bucket winners, so no task ranks all keys of a
     topic. Ties are broken by the key bytes.
@@ -164,7 +165,7 @@ def hot_keys(log: DataFrame, top: int = 10) -> DataFrame:
     per_key = keyed.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("partition").alias("partitions")
     )
-    totals = keyed.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    totals = log.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     order = [F.col("messages").desc(), F.col("key")]
     bucket = F.pmod(F.xxhash64("key"), F.lit(TOP_KEY_BUCKETS))
     first = per_key.withColumn("_b", bucket).withColumn(
@@ -179,17 +180,13 @@ def hot_keys(log: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-# Spellings listed per name, most frequent first; the count covers all of them.
-LISTED_SPELLINGS = 20
-
-
 def name_variants(decoded: DataFrame, column: str = "event_name") -> DataFrame:
     """Spellings of one name that differ only in case, spaces or hyphens.
 
     The normal form is lower case with surrounding whitespace removed and
     runs of whitespace, hyphens or underscores turned into one underscore. One row per
-    normal form: messages, the number of distinct raw spellings, and the
-    most frequent ones (at most ``LISTED_SPELLINGS``, most frequent first).
+    normal form: messages, the number of distinct raw spellings, and all of
+    them, most frequent first.
     """
     raw = F.col(column)
     stripped = F.regexp_replace(F.lower(raw), r"^\s+|\s+$", "")
@@ -197,14 +194,8 @@ def name_variants(decoded: DataFrame, column: str = "event_name") -> DataFrame:
     per_spelling = decoded.where(raw.isNotNull()).groupBy(norm.alias("name"), raw.alias("spelling")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    ranked = per_spelling.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("name").orderBy(F.col("n").desc(), F.col("spelling")))
-    )
-    return ranked.groupBy("name").agg(
+    return per_spelling.groupBy("name").agg(
         F.sum("n").alias("messages"),
         F.count(F.lit(1)).alias("spellings"),
-        F.transform(
-            F.array_sort(F.collect_list(F.when(F.col("_r") <= LISTED_SPELLINGS, F.struct("_r", "spelling")))),
-            lambda x: x["spelling"],
-        ).alias("variants"),
+        F.transform(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "spelling"))), lambda x: x["spelling"]).alias("variants"),
     )

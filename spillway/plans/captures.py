@@ -79,23 +79,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def topic_source(folder: str, topic: str, **options) -> TopicSource:
-    """A captured topic. Jobs decode every message, so their reads are spread
-    over at least the session's default parallelism."""
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
+    """A captured topic."""
     return TopicSource(topic=topic, log_path=table_path(folder, TOPIC_TABLES[topic]), **options)
 
 
-def read_topic(spark: SparkSession, folder: str, topic: str, spread: bool = False) -> DataFrame:
-    """A captured topic as a batch. ``spread`` for reads feeding a decoder;
-    aggregations need no spreading, their partial aggregates already run per scan task."""
-    min_partitions = spark.sparkContext.defaultParallelism if spread else None
-    return topic_source(folder, topic, min_partitions=min_partitions).read(spark)
+def read_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """A captured topic as a batch."""
+    return topic_source(folder, topic).read(spark)
 
 
-def read_all_topics(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    return reduce(DataFrame.unionByName, [read_topic(spark, folder, t, spread) for t in TOPIC_TABLES])
+def read_all_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [read_topic(spark, folder, t) for t in TOPIC_TABLES])
 
 
 def target_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
@@ -142,36 +136,36 @@ def _work(spark: SparkSession, name: str) -> str:
 
 def text_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each processed_data message as one UTF-8 line (invalid bytes replaced), with its position."""
-    return dec.decode_text(read_topic(spark, folder, "processed_data", spread=True)).select("partition", "offset", "line")
+    return dec.decode_text(read_topic(spark, folder, "processed_data")).select("partition", "offset", "line")
 
 
 def kv_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each processed_data line split at ':' into key and value; lines of only colons and NULLs are malformed."""
-    d = dec.decode_kv(read_topic(spark, folder, "processed_data", spread=True))
+    d = dec.decode_kv(read_topic(spark, folder, "processed_data"))
     return d.select("partition", "offset", F.col("key_text").alias("key"), F.col("value_text").alias("value"), "malformed")
 
 
 def json_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """processed_data bound strictly to the six JSON person fields, with a reason for every value that does not conform."""
-    d = dec.decode_json(read_topic(spark, folder, "processed_data", spread=True), PERSON_JSON_FIELDS, strict=True)
+    d = dec.decode_json(read_topic(spark, folder, "processed_data"), PERSON_JSON_FIELDS, strict=True)
     return d.select("partition", "offset", *PERSON_JSON_FIELDS, "error")
 
 
 def json_to_table_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Like json_to_table, but keys outside the six person fields are ignored."""
-    d = dec.decode_json(read_topic(spark, folder, "processed_data", spread=True), PERSON_JSON_FIELDS, strict=False)
+    d = dec.decode_json(read_topic(spark, folder, "processed_data"), PERSON_JSON_FIELDS, strict=False)
     return d.select("partition", "offset", *PERSON_JSON_FIELDS, "error")
 
 
 def people_protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """people_protobuf decoded as People messages, with a reason for every undecodable one."""
-    d = dec.decode_protobuf(read_topic(spark, folder, "people_protobuf", spread=True), PEOPLE)
+    d = dec.decode_protobuf(read_topic(spark, folder, "people_protobuf"), PEOPLE)
     return d.select("partition", "offset", *PERSON_PROTO_COLUMNS, "error")
 
 
 def event_protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """event_store decoded as EventStore messages (created_at to the microsecond), with reasons for rejects."""
-    d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE)
+    d = dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE)
     return d.select("partition", "offset", *EVENT_COLUMNS, "error")
 
 
@@ -187,7 +181,7 @@ def protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
     schemas = {col: mt.spark_schema(True) for col, _, mt in kinds}
     parts = []
     for col, topic, mt in kinds:
-        d = read_topic(spark, folder, topic, spread=True).withColumn(
+        d = read_topic(spark, folder, topic).withColumn(
             "_m", from_protobuf_column(F.col("value"), mt, raw_timestamps=True)
         )
         typed = {
@@ -204,13 +198,13 @@ def protobuf_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_fail(spark: SparkSession, folder: str) -> DataFrame:
     """people_protobuf decoded with the stop policy: evaluating it fails at a malformed message, naming its position."""
-    d = dec.fail_on_error(dec.decode_protobuf(read_topic(spark, folder, "people_protobuf", spread=True), PEOPLE))
+    d = dec.fail_on_error(dec.decode_protobuf(read_topic(spark, folder, "people_protobuf"), PEOPLE))
     return d.select("partition", "offset", *PERSON_PROTO_COLUMNS)
 
 
 def malformed_skip(spark: SparkSession, folder: str) -> DataFrame:
     """The event_store messages the decoder sets aside: position, bytes and reason."""
-    return dec.rejects(dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=[]))
+    return dec.rejects(dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=[]))
 
 
 # --------------------------------------------------------- projections
@@ -218,12 +212,12 @@ def malformed_skip(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_project(spark: SparkSession, folder: str) -> DataFrame:
     """The people-table columns of the JSON people on processed_data (id dropped, nothing deduplicated)."""
-    return project.people_project(dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data", spread=True))))
+    return project.people_project(dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data"))))
 
 
 def event_project(spark: SparkSession, folder: str) -> DataFrame:
     """The event-table columns (first eight fields) of the decodable event_store messages."""
-    d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=EVENT_TABLE_COLUMNS)
+    d = dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=EVENT_TABLE_COLUMNS)
     return project.event_project(dec.good_rows(d))
 
 
@@ -393,7 +387,7 @@ def stream_fan_out(spark: SparkSession, folder: str, jdbc_url: str | None = None
 
 def console_print(spark: SparkSession, folder: str) -> DataFrame:
     """Print every line of processed_data; returns the lines as printed (NULL as 'null')."""
-    lines = dec.decode_text(read_topic(spark, folder, "processed_data", spread=True)).select(
+    lines = dec.decode_text(read_topic(spark, folder, "processed_data")).select(
         F.coalesce(F.col("line"), F.lit("null")).alias("line")
     )
     path = f"{_work(spark, 'console_print')}/printed"
@@ -498,7 +492,7 @@ def file_log_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_json_to_protobuf(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON people of processed_data re-encoded as People messages, by source position."""
-    people = dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data", spread=True)))
+    people = dec.good_rows(dec.decode_json(read_topic(spark, folder, "processed_data")))
     encoded = encode_rows(people, PEOPLE, PERSON_PROTO_COLUMNS).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.lit(None).cast("binary").alias("key"), "value",
@@ -578,12 +572,12 @@ def topic_resume_committed(spark: SparkSession, folder: str, group_id: str = "ev
 
 def topic_format_census(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and bytes per topic, partition and payload format over the three topics."""
-    return census.topic_format_census(read_all_topics(spark, folder, spread=True))
+    return census.topic_format_census(read_all_topics(spark, folder))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per event_store partition: rejected messages, tombstones among them, their offset range, and all messages."""
-    return census.reject_summary(dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=[]))
+    return census.reject_summary(dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=[]))
 
 
 def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -608,7 +602,7 @@ def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per event_store partition: delay from event time to broker time (counts and quantiles)."""
-    log = read_topic(spark, folder, "event_store", spread=True)
+    log = read_topic(spark, folder, "event_store")
     timed = log.select("partition", "timestamp", "value")
     decoded = dec.good_rows(
         timed.withColumn("_m", from_protobuf_column(F.col("value"), EVENT_STORE, fields=["created_at"]))
@@ -624,5 +618,5 @@ def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Event names grouped after folding case, whitespace and hyphens, with the spellings seen."""
-    d = dec.decode_protobuf(read_topic(spark, folder, "event_store", spread=True), EVENT_STORE, fields=["event_name"])
+    d = dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=["event_name"])
     return offsets.name_variants(dec.good_rows(d), "event_name")

@@ -51,7 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--starting", choices=["earliest", "latest", "committed"], default="earliest")
     p.add_argument("--commits-path", help="commit history to resume from and to record progress in")
     p.add_argument("--partitions", help="comma-separated partitions to read (default: all)")
-    p.add_argument("--min-partitions", type=int)
+    p.add_argument("--partition-count", type=int, help="Kafka: partitions of the topic, to resume from a commit history")
+    p.add_argument("--min-partitions", type=int, help="Kafka: tasks that a read is split over at least")
     p.add_argument("--max-files-per-trigger", type=int, help="file logs: new files per micro-batch")
     p.add_argument("--max-offsets-per-trigger", type=int, help="Kafka: messages per micro-batch")
     p.add_argument("--target", help="target table (JDBC) or folder (file targets)")
@@ -86,6 +87,7 @@ def _source(args) -> TopicSource:
         group_id=args.group,
         commits=None,
         min_partitions=args.min_partitions,
+        partition_count=args.partition_count,
         **({"max_files_per_trigger": args.max_files_per_trigger} if args.max_files_per_trigger else {}),
         max_offsets_per_trigger=args.max_offsets_per_trigger,
     )
@@ -109,7 +111,7 @@ def run(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"spillway-{args.job}").getOrCreate()
     source = _source(args)
     commits = GroupCommits(args.commits_path, args.group) if args.commits_path else None
-    if args.starting == "committed" and commits is not None and source.kafka is None:
+    if args.starting == "committed" and commits is not None:
         source.commits = commits.read(spark)
     rejects = ParquetTable(args.rejects_path).append if args.rejects_path else None
     opts = jobs.JobOptions(

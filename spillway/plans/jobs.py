@@ -93,14 +93,14 @@ def _run(
     reads = deliveries + (opts.on_error == "fail") + (opts.on_error == "skip" and opts.rejects is not None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(source.spread(batch))
+        decoded = decode(batch)
         if reads > 1:
             decoded = decoded.persist()
         try:
             good = _screen(decoded, opts)
             deliver(good, decoded, batch_id)
             if opts.commits is not None:
-                opts.commits.commit(batch.select("topic", "partition", "offset"), batch_id)
+                opts.commits.commit(batch.select("topic", "partition", "offset"), batch_id, source.log_to_read(spark, opts.checkpoint))
         finally:
             if reads > 1:
                 decoded.unpersist()
@@ -196,7 +196,7 @@ def _tail(
     """Render every message, report each bad one with its reason, carry on."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(source.spread(batch)).persist()
+        decoded = decode(batch).persist()
         try:
             out = render(decoded).select(
                 "topic", "partition", "offset",
@@ -217,7 +217,7 @@ def _tail(
                 retrying(opts.rejects, opts)(dec.rejects(decoded))
             progress = commits or opts.commits
             if progress is not None:
-                progress.commit(batch.select("topic", "partition", "offset"), batch_id)
+                progress.commit(batch.select("topic", "partition", "offset"), batch_id, source.log_to_read(spark, opts.checkpoint))
         finally:
             decoded.unpersist()
 
@@ -267,7 +267,8 @@ def event_exactly_once(
     def deliver(good: DataFrame, decoded: DataFrame, batch_id: int) -> None:
         write(good.select(*EXACTLY_ONCE_COLUMNS), batch_id)
 
-    return _run(spark, source, opts, lambda b: dec.decode_protobuf(b, EVENT_STORE), deliver)
+    # The table reads a batch more than once: for its offset ranges and for its rows.
+    return _run(spark, source, opts, lambda b: dec.decode_protobuf(b, EVENT_STORE), deliver, deliveries=2)
 
 
 def route_processed_data(
@@ -276,12 +277,12 @@ def route_processed_data(
     """Split a key/value + JSON topic, in one read, into pair, person and reject tables."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_by_format(source.spread(batch)).persist()
+        routed = route_by_format(batch).persist()
         try:
             for name, write in routes.items():
                 retrying(write, opts)(routed.where(F.col("route") == name))
             if opts.commits is not None:
-                opts.commits.commit(batch.select("topic", "partition", "offset"), batch_id)
+                opts.commits.commit(batch.select("topic", "partition", "offset"), batch_id, source.log_to_read(spark, opts.checkpoint))
         finally:
             routed.unpersist()
 

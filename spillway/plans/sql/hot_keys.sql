@@ -8,7 +8,7 @@ WITH logs AS (
 ), per_key AS (
     SELECT topic, key, count(*) AS messages, count(DISTINCT "partition") AS partitions FROM keyed GROUP BY topic, key
 ), totals AS (
-    SELECT topic, count(*) AS total FROM keyed GROUP BY topic
+    SELECT topic, count(*) AS total FROM logs GROUP BY topic
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key) AS rank FROM per_key
 )

@@ -1,7 +1,8 @@
 """A table that takes each message once, however often a batch is retried.
 
 Rows are keyed by their topic position ``(topic, partition, offset)``.
-Each micro-batch is written into its own ``_batch=<id>`` folder with dynamic
+Each micro-batch is written into its own ``_batch=<query>-<id>`` folder, named
+by the streaming query's id, which restarts keep, and the batch's, with dynamic
 partition overwrite: Spark's file commit makes the folder appear whole, and
 a replayed batch (after a failed write or a restart on the same
 checkpoint) replaces its own earlier output instead of adding to it.
@@ -32,6 +33,11 @@ BROADCAST_RANGES_LIMIT = 200_000
 SCAN_FILTER_RANGES = 256
 
 
+def _batch_name(spark: SparkSession, batch_id: int) -> str:
+    """The batch's name among those of all queries that write to a table."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}-{int(batch_id)}"
+
+
 @dataclass
 class PositionKeyedTable:
     path: str
@@ -43,7 +49,7 @@ class PositionKeyedTable:
         if storage.exists(spark, self.path):
             batch = self._without_stored(spark, batch, batch_id)
         (
-            batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+            batch.withColumn(BATCH_COLUMN, F.lit(_batch_name(spark, batch_id)))
             .sortWithinPartitions(*self.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -55,8 +61,8 @@ class PositionKeyedTable:
         t, p, o = self.key
         ranges = batch.groupBy(t, p).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"))
         ranges = ranges.select(F.col(t).alias("_t"), F.col(p).alias("_p"), "_lo", "_hi")
-        schema = T.StructType(batch.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        stored = spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_COLUMN) != int(batch_id)).select(t, p, o)
+        schema = T.StructType(batch.schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
+        stored = spark.read.schema(schema).parquet(self.path).where(F.col(BATCH_COLUMN) != _batch_name(spark, batch_id)).select(t, p, o)
         # One row per topic partition of the batch; fetch at most a short list.
         spans = ranges.limit(SCAN_FILTER_RANGES + 1).collect()
         if not spans:
@@ -82,6 +88,6 @@ class PositionKeyedTable:
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The stored rows; pass ``schema`` when no batch may have written rows yet."""
         if schema is not None:
-            schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+            schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(self.path).drop(BATCH_COLUMN)

@@ -17,6 +17,7 @@ with one row per topic partition.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +58,10 @@ class TopicSource:
     assigns a fixed set of partitions; otherwise every partition is read,
     including ones added while a stream runs. ``starting`` is ``earliest``,
     ``latest`` or ``committed`` (the group's last commit in ``commits``, a
-    commit-history table, falling back to earliest). ``min_partitions``
-    spreads a read that yields fewer Spark partitions over that many tasks,
-    like the Kafka source's option of the same name.
+    commit-history table, falling back to earliest), fixed at first start. On
+    Kafka that needs the topic's number of partitions in ``partition_count``.
+    ``min_partitions`` is the Kafka source's option of the same name; how a
+    file log is split follows ``spark.sql.files.maxPartitionBytes``.
     """
 
     topic: str
@@ -73,6 +75,7 @@ class TopicSource:
     max_offsets_per_trigger: int | None = None
     discovery_interval_ms: int = 10_000
     min_partitions: int | None = None
+    partition_count: int | None = None
     extra: dict = field(default_factory=dict)
 
     # ---------------------------------------------------------------- batch
@@ -82,23 +85,15 @@ class TopicSource:
             df = spark.read.format("kafka").options(**self._kafka_options(streaming=False)).load()
         else:
             df = _select_envelope(spark.read.schema(ENVELOPE).parquet(self.log_path))
-        return self.spread(self._restrict(df))
-
-    def spread(self, df: DataFrame) -> DataFrame:
-        """``df`` over at least ``min_partitions`` tasks (a batch or a micro-batch)."""
-        if self.kafka is not None or not self.min_partitions:
-            return df
-        if df.rdd.getNumPartitions() >= self.min_partitions:
-            return df
-        return df.repartition(self.min_partitions)
+        return self._restrict(df)
 
     # --------------------------------------------------------------- stream
     def stream(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
         """The topic as a streaming DataFrame.
 
-        ``checkpoint`` is the query's checkpoint folder; ``latest`` keeps the
-        end offsets fixed at first start beside it so a restart keeps the
-        same start point.
+        ``checkpoint`` is the query's checkpoint folder; ``latest`` and
+        ``committed`` keep the offsets of their first start in it, so a restart
+        keeps the same start point.
         """
         if self.kafka is not None:
             df = spark.readStream.format("kafka").options(**self._kafka_options(streaming=True, checkpoint=checkpoint)).load()
@@ -110,6 +105,13 @@ class TopicSource:
         starts = self._start_offsets(spark, checkpoint)
         return df if starts is None else apply_start_offsets(df, starts)
 
+    def log_to_read(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame | None:
+        """Everything that the stream has read or has yet to read; None on Kafka, which delivers in offset order."""
+        if self.kafka is not None:
+            return None
+        starts = self._start_offsets(spark, checkpoint)
+        return self.read(spark) if starts is None else apply_start_offsets(self.read(spark), starts)
+
     # -------------------------------------------------------------- helpers
     def _restrict(self, df: DataFrame) -> DataFrame:
         df = df.where(F.col("topic") == self.topic)
@@ -123,13 +125,15 @@ class TopicSource:
         if self.starting == "latest":
             if checkpoint is None:
                 raise ValueError("starting='latest' needs the query's checkpoint folder")
-            return latest_start_offsets(spark, self.read(spark), f"{checkpoint.rstrip('/')}/start_offsets")
+            ends = partition_bounds(self.read(spark)).select("topic", "partition", F.col("log_end").alias("start"))
+            return fixed_start_offsets(spark, ends, f"{checkpoint.rstrip('/')}/start_offsets")
         if self.starting == "committed":
             if self.commits is None or self.group_id is None:
                 raise ValueError("starting='committed' needs group_id and a commit history")
-            return resume_offsets(self.commits, self.read(spark), self.group_id).select(
+            resumed = resume_offsets(self.commits, self.read(spark), self.group_id).select(
                 "topic", "partition", F.col("resume").alias("start")
             )
+            return resumed if checkpoint is None else fixed_start_offsets(spark, resumed, f"{checkpoint.rstrip('/')}/start_offsets")
         raise ValueError(f"unknown starting position {self.starting!r}")
 
     def _kafka_options(self, streaming: bool, checkpoint: str | None = None) -> dict:
@@ -143,13 +147,12 @@ class TopicSource:
         if self.group_id:
             opts.setdefault("groupIdPrefix", self.group_id)
         if self.starting == "committed":
-            if self.commits is None:
-                # Let the broker resume the group; unknown partitions start at earliest.
-                opts["kafka.group.id"] = self.group_id
-                opts["kafka.auto.offset.reset"] = "earliest"
-                opts.pop("groupIdPrefix", None)
-            else:
-                opts["startingOffsets"] = kafka_offsets_json(self.commits, self.group_id, self.topic)
+            partitions = self.partitions if self.partitions is not None else range(self.partition_count or 0)
+            if self.commits is None or self.group_id is None or not len(partitions):
+                raise ValueError("starting='committed' on Kafka needs group_id, a commit history and partition_count")
+            opts["startingOffsets"] = kafka_offsets_json(self.commits, self.group_id, self.topic, partitions)
+        elif self.starting == "latest" and not streaming:
+            raise ValueError("a batch read cannot start at the latest offset")
         else:
             opts.setdefault("startingOffsets", self.starting)
         if not streaming:
@@ -163,11 +166,12 @@ class TopicSource:
         return opts
 
 
-def kafka_offsets_json(commits: DataFrame, group_id: str, topic: str) -> str:
-    """``startingOffsets`` JSON from a commit history; -2 means earliest."""
+def kafka_offsets_json(commits: DataFrame, group_id: str, topic: str, partitions: Iterable[int]) -> str:
+    """``startingOffsets`` JSON that names every partition; -2, the earliest offset, where the group has no commit."""
     latest = last_commits(commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic)))
     rows = latest.select("partition", "committed").collect()  # one row per partition
-    return json.dumps({topic: {str(r["partition"]): int(r["committed"]) for r in rows}}) if rows else "earliest"
+    committed = {r["partition"]: int(r["committed"]) for r in rows}
+    return json.dumps({topic: {str(p): committed.get(p, -2) for p in partitions}})
 
 
 def _broadcast_if_small(starts: DataFrame) -> DataFrame:
@@ -199,11 +203,15 @@ def partition_bounds(log: DataFrame) -> DataFrame:
     )
 
 
-def latest_start_offsets(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
-    """End offsets fixed at first start and kept at ``path``."""
-    if not storage.exists(spark, path):
-        partition_bounds(log).select("topic", "partition", F.col("log_end").alias("start")).coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
+def fixed_start_offsets(spark: SparkSession, starts: DataFrame, path: str) -> DataFrame:
+    """Start offsets as they were at first start, kept at ``path``.
+
+    A write that a crash cut short is written again; of offsets kept twice the
+    smaller one counts, which skips nothing.
+    """
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        starts.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path).groupBy("topic", "partition").agg(F.min("start").alias("start"))
 
 
 def last_commits(commits: DataFrame) -> DataFrame:

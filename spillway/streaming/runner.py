@@ -95,16 +95,27 @@ COMMIT_SCHEMA = T.StructType(
 class GroupCommits:
     """A consumer group's commit history, in the shape of a broker's offsets log.
 
-    Each processed micro-batch adds one commit per partition it touched:
-    the next offset the group would read.
+    Each processed micro-batch adds one commit per partition it touched: the
+    next offset the group would read. The files of a log are not read in offset
+    order, so the positions read so far are kept beside the history, and a
+    commit never passes a message that is still unread.
     """
 
     path: str
     group_id: str
 
-    def commit(self, batch: DataFrame, batch_id: int) -> None:
+    def commit(self, batch: DataFrame, batch_id: int, log: DataFrame | None = None) -> None:
+        """Record the batch; ``log`` is what the stream reads in all, None if it comes in offset order."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
+        key = ["topic", "partition"]
+        ends = batch.groupBy(*key).agg((F.max("offset") + 1).alias("offset"))
+        if log is not None:
+            batch.select(*key, "offset").write.mode("append").parquet(f"{self.path}_read")
+            read = batch.sparkSession.read.parquet(f"{self.path}_read")
+            unread = log.select(*key, "offset").join(read, [*key, "offset"], "left_anti").groupBy(*key).agg(F.min("offset").alias("unread"))
+            reached = read.groupBy(*key).agg((F.max("offset") + 1).alias("end"))
+            ends = ends.select(*key).join(reached, key).join(unread, key, "left").select(*key, F.least("end", "unread").alias("offset"))
+        ends.select(
             F.lit(self.group_id).alias("group_id"), "topic", "partition", "offset",
             F.lit(None).cast("int").alias("leader_epoch"),
             F.lit(f"batch {batch_id}").alias("metadata"),

@@ -2,6 +2,7 @@
 tombstone, an undecodable payload, a repeated log row and a producer retry."""
 
 import datetime
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -263,8 +264,6 @@ def test_protobuf_backend_defaults_to_arrow(spark):
 
 
 def test_stream_over_several_micro_batches_equals_the_batch_result(spark, small_dir, workdir):
-    from collections import Counter
-
     from spillway.operators import decode as dec
     from spillway.operators import project
 
@@ -305,3 +304,48 @@ def test_ingest_records_group_progress_for_the_lag_report(spark, workdir):
     lag = {(r.partition): r.lag for r in consumer_lag(commits.read(spark), log.read(spark, "event_store")).collect()}
     # Partition 0 has one new message, partition 1 one, and partition 2 is new.
     assert lag == {0: 1, 1: 1, 2: 1}
+
+
+def _out_of_order_log(spark, workdir):
+    """One partition in four files, the highest offsets in the oldest file."""
+    log = FileTopicLog(f"{workdir}/topics")
+    for first in (6, 2, 0, 4):
+        log.mirror(_events(spark, [(0, first, "a"), (0, first + 1, "b")]), "event_store")
+    return log
+
+
+@pytest.mark.parametrize("fresh", [False, True])
+def test_a_group_resumes_without_skipping_files_read_out_of_order(spark, workdir, fresh):
+    log = _out_of_order_log(spark, workdir)
+    commits = GroupCommits(f"{workdir}/commits", "g")
+    table = ParquetTable(f"{workdir}/out")
+
+    def tail(checkpoint, copy):
+        source = log.source("event_store", starting="committed", group_id="g", commits=commits.read(spark), max_files_per_trigger=1)
+        opts = jobs.JobOptions(checkpoint=f"{workdir}/{checkpoint}", trigger=runner.AVAILABLE_NOW, on_error="skip", max_retries=0)
+        return jobs.event_topic_tail(spark, source, opts, copy=copy, commits=commits, print_out=False)
+
+    def first_batch_only(rows):
+        if runs:
+            raise IOError("stopped after the first batch")
+        runs.append(1)
+        table.append(rows)
+
+    runs = []
+    with pytest.raises(Exception, match="stopped after"):
+        runner.drain(tail("a", first_batch_only))
+    runner.drain(tail("b" if fresh else "a", table.append))
+    assert {r.offset for r in table.read(spark).collect()} == set(range(8))
+    assert max(commits.read(spark).collect(), key=lambda r: r.committed_at).offset == 8
+
+
+def test_two_queries_share_an_exactly_once_table(spark, workdir):
+    log = FileTopicLog(f"{workdir}/topics")
+    log.mirror(_events(spark, FIRST), "event_store")
+    log.mirror(_events(spark, FIRST).withColumn("topic", F.lit("archive")), "archive")
+    table = PositionKeyedTable(f"{workdir}/exact")
+    for topic, checkpoint in (("event_store", "a"), ("archive", "b"), ("event_store", "c")):
+        runner.drain(jobs.event_exactly_once(spark, log.source(topic), table, jobs.JobOptions(checkpoint=f"{workdir}/{checkpoint}", trigger=runner.AVAILABLE_NOW, on_error="skip")))
+    got = Counter((r.topic, r.partition, r.offset) for r in table.read(spark).collect())
+    positions = {(p, o) for p, o, _ in FIRST}
+    assert got == Counter((t, p, o) for t in ("event_store", "archive") for p, o in positions)

@@ -21,16 +21,19 @@ def test_subscribe_with_discovery_interval_and_split_partitions():
 
 
 def test_assign_and_batch_reads():
-    src = TopicSource("event_store", kafka={"kafka.bootstrap.servers": "b:9092"}, partitions=[0, 1, 2], starting="latest")
+    src = TopicSource("event_store", kafka={"kafka.bootstrap.servers": "b:9092"}, partitions=[0, 1, 2])
     opts = src._kafka_options(streaming=False)
     assert json.loads(opts["assign"]) == {"event_store": [0, 1, 2]} and "subscribe" not in opts
-    assert opts["startingOffsets"] == "latest" and opts["endingOffsets"] == "latest"
+    assert opts["startingOffsets"] == "earliest" and opts["endingOffsets"] == "latest"
 
 
-def test_committed_start_without_history_uses_the_broker_group():
+def test_starts_that_kafka_refuses_are_errors():
     src = TopicSource("event_store", kafka={"kafka.bootstrap.servers": "b:9092"}, starting="committed", group_id="g")
-    opts = src._kafka_options(streaming=True)
-    assert opts["kafka.group.id"] == "g" and opts["kafka.auto.offset.reset"] == "earliest"
+    with pytest.raises(ValueError, match="commit history"):
+        src._kafka_options(streaming=True)
+    src.starting = "latest"
+    with pytest.raises(ValueError, match="batch read"):
+        src._kafka_options(streaming=False)
 
 
 def test_starting_offsets_from_a_commit_history(spark):
@@ -42,8 +45,8 @@ def test_starting_offsets_from_a_commit_history(spark):
          ("h", "e", 2, 1, t)],
         "group_id string, topic string, partition int, offset bigint, committed_at timestamp",
     )
-    assert json.loads(kafka_offsets_json(history, "g", "e")) == {"e": {"0": 5, "1": 4}}
-    assert kafka_offsets_json(history, "nobody", "e") == "earliest"
+    assert json.loads(kafka_offsets_json(history, "g", "e", range(3))) == {"e": {"0": 5, "1": 4, "2": -2}}
+    assert json.loads(kafka_offsets_json(history, "nobody", "e", [1])) == {"e": {"1": -2}}
 
 
 def test_command_line():

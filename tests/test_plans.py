@@ -11,7 +11,7 @@ def _plan(df):
 
 
 def test_event_ingest_plan_is_one_narrow_stage_with_one_python_step(spark, small_dir):
-    log = captures.topic_source(small_dir, "event_store", min_partitions=None).read(spark)
+    log = captures.read_topic(spark, small_dir, "event_store")
     good = dec.good_rows(dec.decode_protobuf(log, EVENT_STORE, fields=EVENT_TABLE_COLUMNS))
     plan = _plan(good.select(*EVENT_TABLE_COLUMNS))
     assert "Exchange" not in plan
@@ -19,7 +19,7 @@ def test_event_ingest_plan_is_one_narrow_stage_with_one_python_step(spark, small
 
 
 def test_scan_prunes_columns_and_pushes_the_topic_filter(spark, small_dir):
-    log = captures.topic_source(small_dir, "event_store", min_partitions=None).read(spark)
+    log = captures.read_topic(spark, small_dir, "event_store")
     plan = _plan(dec.decode_protobuf(log, EVENT_STORE).select("offset", "event_name"))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,event_store)]" in plan
     assert "timestampType" not in plan.split("ReadSchema:")[1].split("\n")[0]
