@@ -98,4 +98,7 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str
     measured = _measures(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), "text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "mean_word_chars", "symbols_per_word", "stop_word_share", "dup_line_share"]
-    return measured.select(F.col("id").alias(doc_id), *columns, failed.alias("base_failed"), (~failed & passes(rules)).alias("kept"))
+    # A column that is not deterministic keeps later filters above this projection. Pushed
+    # below it, a filter would spell out all measures once for each place that names them.
+    kept = ~failed & passes(rules) & (F.spark_partition_id() >= 0)
+    return measured.select(F.col("id").alias(doc_id), *columns, failed.alias("base_failed"), kept.alias("kept"))
