@@ -347,5 +347,5 @@ def test_two_queries_share_an_exactly_once_table(spark, workdir):
     for topic, checkpoint in (("event_store", "a"), ("archive", "b"), ("event_store", "c")):
         runner.drain(jobs.event_exactly_once(spark, log.source(topic), table, jobs.JobOptions(checkpoint=f"{workdir}/{checkpoint}", trigger=runner.AVAILABLE_NOW, on_error="skip")))
     got = Counter((r.topic, r.partition, r.offset) for r in table.read(spark).collect())
-    positions = {(p, o) for p, o, _ in FIRST}
-    assert got == Counter((t, p, o) for t in ("event_store", "archive") for p, o in positions)
+    # The tombstone and the corrupt payload are set aside, the repeated log row counts once.
+    assert got == Counter((t, p, 0) for t in ("event_store", "archive") for p in (0, 1))
