@@ -167,3 +167,10 @@ def _looks_numeric(v):
         return True
     except ValueError:
         return False
+
+
+def test_json_numbers_keep_their_text(spark):
+    numbers = ["1e5", "1E400", "12345678901234567890123456789012345678901", "-0.10", "7", "1.50"]
+    df = spark.createDataFrame([(f'{{"name": {n}, "job": "{n}", "image": true}}',) for n in numbers], "line string")
+    got = df.select(bind_json_object(F.col("line"), PERSON_JSON_FIELDS).alias("p")).select("p.name", "p.job", "p.image", "p.country", "p.error").collect()
+    assert [tuple(r) for r in got] == [(n, n, "true", None, None) for n in numbers]
