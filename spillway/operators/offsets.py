@@ -85,12 +85,11 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     )
     small = starts.count() <= BROADCAST_PARTITIONS_LIMIT
     s = F.broadcast(starts) if small else starts
-    whole_blocks = (
-        blocks.join(s.withColumnRenamed("block", "_rb"), ["topic", "partition"])
-        .where(F.col("block") > F.col("_rb"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.sum("n").alias("_after"))
-    )
+    # A running total from the end of each partition, with the groups' resume blocks as rows of their own.
+    marks = blocks.select(F.lit(None).cast("string").alias("group_id"), "topic", "partition", "block", "n")
+    marks = marks.unionByName(starts.select("group_id", "topic", "partition", "block", F.lit(0).cast("long").alias("n")))
+    later = Window.partitionBy("topic", "partition").orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
+    whole_blocks = marks.withColumn("_after", F.sum("n").over(later)).where("group_id IS NOT NULL").drop("block", "n")
     in_block = (
         log.select("topic", "partition", "offset", block.alias("block"))
         .join(s, ["topic", "partition", "block"])
