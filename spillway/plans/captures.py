@@ -9,9 +9,9 @@ each in the envelope shape), the consumer groups' commit history
 Each function takes ``(spark, folder)`` and returns a DataFrame. Streaming
 jobs run with an ``available_now`` trigger until the captured topic is
 drained, into sinks under a fresh work folder in the session's checkpoint
-folder; the function returns what the sink holds afterwards. Relational
-targets use ``jdbc_url`` or the ``spillway.jdbc.*`` session settings, else
-an embedded in-memory Derby database, which only a local session can reach.
+folder; the function returns what the sink holds afterwards. Jobs that load a
+table use the relational one that ``jdbc_url`` or the ``spillway.jdbc.*``
+session settings name, else a Parquet table in the work folder.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from spillway.functions.protobuf import from_protobuf_column, to_protobuf_column
 from spillway.operators import census, offsets
 from spillway.operators import decode as dec
 from spillway.operators import project
+from spillway.operators.sessions import user_sessions
 from spillway.plans import jobs
 from spillway.plans.publish import (
     TopicDestination,
@@ -44,8 +45,10 @@ from spillway.records import (
     EVENT_STORE,
     EVENT_TABLE_COLUMNS,
     PEOPLE,
+    PEOPLE_TABLE_COLUMNS,
     PERSON_JSON_FIELDS,
     PERSON_PROTO_COLUMNS,
+    TEXT_TABLE_COLUMNS,
 )
 from spillway.sinks.console import print_lines
 from spillway.sinks.exactly_once import PositionKeyedTable
@@ -60,6 +63,13 @@ TOPIC_TABLES = {
     "processed_data": "topic_processed_data",
     "people_protobuf": "topic_people_protobuf",
 }
+# Columns of the tables that the jobs load.
+TABLES = {
+    "test_data": ", ".join(f"`{c}` string" for c in TEXT_TABLE_COLUMNS),
+    "people": ", ".join(f"`{c}` string" for c in PEOPLE_TABLE_COLUMNS),
+    "event_store": ", ".join(f"`{c}` {'int' if c in ('user_id', 'node_id') else 'string'}" for c in EVENT_TABLE_COLUMNS),
+}
+REJECTS = "topic string, partition int, offset bigint, value binary, error string"
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 # Session settings naming a relational target for the jobs that load tables.
 JDBC_URL_CONF = "spillway.jdbc.url"
@@ -92,7 +102,14 @@ def read_all_topics(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_topic(spark, folder, t) for t in TOPIC_TABLES])
 
 
-def target_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
+def target_table(spark: SparkSession, table: str, jdbc_url: str | None = None) -> JdbcTable | ParquetTable:
+    """The table that a job loads: relational if an address is given or set, else a new one in the work folder."""
+    if jdbc_url is None and spark.conf.get(JDBC_URL_CONF, None) is None:
+        return ParquetTable(f"{_work(spark, table)}/table", TABLES[table])
+    return relational_table(spark, table, jdbc_url)
+
+
+def relational_table(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> JdbcTable:
     """The relational target ``table``.
 
     ``jdbc_url``, else the session setting ``spillway.jdbc.url`` (with
@@ -203,8 +220,12 @@ def malformed_fail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_skip(spark: SparkSession, folder: str) -> DataFrame:
-    """The event_store messages the decoder sets aside: position, bytes and reason."""
-    return dec.rejects(dec.decode_protobuf(read_topic(spark, folder, "event_store"), EVENT_STORE, fields=[]))
+    """The event job over event_store, good rows loaded and bad messages set aside; returns those: position, bytes and reason."""
+    base = _work(spark, "malformed_skip")
+    rejects = ParquetTable(f"{base}/rejects", REJECTS)
+    run_event_ingest(spark, topic_source(folder, "event_store", group_id="event-loader"), target_table(spark, "event_store"),
+                     f"{base}/checkpoint", rejects.append)
+    return rejects.read(spark)
 
 
 # --------------------------------------------------------- projections
@@ -259,7 +280,7 @@ def kv_text_to_table(spark: SparkSession, folder: str, jdbc_url: str | None = No
     return target.read(spark)
 
 
-def _people_json(spark: SparkSession, folder: str, topic: str, target: JdbcTable, name: str) -> None:
+def _people_json(spark: SparkSession, folder: str, topic: str, target: JdbcTable | ParquetTable, name: str) -> None:
     _drain(jobs.people_json_to_table(spark, topic_source(folder, topic, group_id="people-loader"), target.append,
                                      _opts(spark, name)))
 
@@ -286,7 +307,7 @@ def people_table_combined(spark: SparkSession, folder: str, jdbc_url: str | None
     return target.read(spark)
 
 
-def run_event_ingest(spark: SparkSession, source: TopicSource, target: JdbcTable, checkpoint: str, rejects=None) -> None:
+def run_event_ingest(spark: SparkSession, source: TopicSource, target: JdbcTable | ParquetTable, checkpoint: str, rejects=None) -> None:
     """Run the event ingest job with malformed messages set aside until the topic is drained."""
     opts = jobs.JobOptions(checkpoint=checkpoint, on_error="skip", rejects=rejects, trigger=runner.AVAILABLE_NOW)
     _drain(jobs.event_protobuf_ingest(spark, source, target.append, opts))
@@ -347,6 +368,11 @@ def event_sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark).select(*jobs.EXACTLY_ONCE_COLUMNS)
 
 
+def event_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's events, loaded once per topic position, in sessions that end after 30 minutes without one."""
+    return user_sessions(event_sink_exactly_once(spark, folder), gap_minutes=30)
+
+
 _ROUTE_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType() if c == "partition" else T.LongType() if c == "offset" else T.StringType())
      for c in census.ROUTE_COLUMNS]
@@ -414,14 +440,14 @@ def _stream_outbox_to_jdbc(spark: SparkSession, folder: str, name: str, target:
 
 def jdbc_append(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
     """event_outbox streamed into a relational table with plain inserts; returns the table."""
-    target = target_table(spark, "event_outbox", jdbc_url)
+    target = relational_table(spark, "event_outbox", jdbc_url)
     _stream_outbox_to_jdbc(spark, folder, "event_outbox", target, _opts(spark, "jdbc_append"))
     return target.read(spark)
 
 
 def jdbc_batched_retry(spark: SparkSession, folder: str, jdbc_url: str | None = None) -> DataFrame:
     """event_outbox streamed into a relational table in batches of 1000 rows with up to five retries; returns the table."""
-    target = target_table(spark, "event_outbox", jdbc_url)
+    target = relational_table(spark, "event_outbox", jdbc_url)
     target.batch_size = 1000
     opts = _opts(spark, "jdbc_batched_retry", max_retries=5)
     _stream_outbox_to_jdbc(spark, folder, "event_outbox", target, opts)

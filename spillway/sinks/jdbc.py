@@ -38,10 +38,11 @@ class JdbcTable:
             writer = writer.option("createTableColumnTypes", self.create_column_types)
         writer.jdbc(self.url, self.table, properties=self.properties)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, **split) -> DataFrame:
+        """The table's rows, in one task unless ``split`` has Spark's column, lowerBound, upperBound and numPartitions."""
         # Predicates are evaluated by Spark: some databases cannot compare long text columns.
         props = dict(self.properties, pushDownPredicate="false")
-        return spark.read.jdbc(self.url, self.table, properties=props)
+        return spark.read.jdbc(self.url, self.table, properties=props, **split)
 
 
 def with_retries(

@@ -62,15 +62,17 @@ def drain(query: StreamingQuery) -> StreamingQuery:
 
 @dataclass
 class ParquetTable:
-    """An append-only Parquet table, used for copies of printed lines and rejects."""
+    """An append-only Parquet table; with a ``schema``, it can be read before any rows were written."""
 
     path: str
+    schema: T.StructType | str | None = None
 
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        """The rows appended so far; with ``schema``, also before any rows were written."""
+        """The rows appended so far; ``schema`` stands in for the table's own."""
+        schema = schema or self.schema
         if schema is None:
             return spark.read.parquet(self.path)
         if not storage.exists(spark, self.path):

@@ -240,7 +240,7 @@ def test_outbox_stream_to_jdbc_reruns(spark, small_dir, workdir):
     from spillway.plans import captures
     from spillway.sources.topics import stream_path
 
-    target = captures.target_table(spark, "event_outbox")
+    target = captures.relational_table(spark, "event_outbox")
     outbox = spark.read.parquet(f"{small_dir}/event_outbox.parquet")
 
     def run(checkpoint):

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from spillway import storage
 from spillway.plans.cli import build_parser
 from spillway.sources.topics import TopicSource, kafka_offsets_json
 
@@ -73,7 +74,9 @@ def test_jdbc_target_from_session_settings(spark, monkeypatch):
     finally:
         for key in (captures.JDBC_URL_CONF, captures.JDBC_DRIVER_CONF, captures.JDBC_USER_ENV_CONF):
             spark.conf.unset(key)
-    assert captures.target_table(spark, "people").url.startswith("jdbc:derby:memory:spillway_")
+    assert captures.relational_table(spark, "people").url.startswith("jdbc:derby:memory:spillway_")
+    unset = captures.target_table(spark, "people")
+    assert unset.path.startswith(storage.checkpoint_root(spark)) and unset.read(spark).columns == ["name", "timestamp", "country", "job", "image"]
 
 
 def test_command_line_runs_jobs_end_to_end(spark, small_dir, workdir):
