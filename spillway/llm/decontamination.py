@@ -6,7 +6,7 @@ projected on the corpus's leading singular vectors, which a randomised
 item's length that point its way are candidates; an item counts as found if a
 long common subsequence and the words of its answer are there too.
 
-Words are runs without white space or punctuation, A-Z read as a-z, and known
+Words are runs without white space or punctuation, read in lower case, and known
 by 16-bit hashes from the first pass on, so texts are read once.
 """
 
@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ class Item(NamedTuple):
 
 
 def _codes(column) -> tuple[np.ndarray, np.ndarray]:
-    hashes, first = words.word_hashes(column, fold_case=True, gaps=GAPS)
+    hashes, first = words.word_hashes(pc.utf8_lower(column), gaps=GAPS)
     return (hashes >> np.uint64(48)).astype(np.uint16), first
 
 

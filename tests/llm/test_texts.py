@@ -115,7 +115,7 @@ def test_score_is_the_same_alone_and_side_by_side():
 def test_benchmark_items(spark, docs, texts, no_docs):
     asked, part = " ".join(words(texts[1])[:30]), words(texts[30])[50:90]
     rephrased = [w for k, w in enumerate(part) if k % 8]
-    items = spark.createDataFrame([(1, asked), (2, " ".join(rephrased)), (3, "words that no text here has at all"), (4, None), (5, "")], "item_id long, text string")
+    items = spark.createDataFrame([(1, asked.upper().replace("SS", "ß")), (2, " ".join(rephrased)), (3, "words that no text here has at all"), (4, None), (5, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_contaminated(docs, items).collect()}
     assert (1, 1) in found and {i for i, item in found if item == 2} >= set(range(30, 42))
     assert {item for _, item in found} == {1, 2}
