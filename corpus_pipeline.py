@@ -26,9 +26,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, and all documents without id."""
-    others = join_similar(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates, and all documents without id.
+
+    A row that is repeated as a whole stays once; different texts under one id all stay.
+    """
+    found = join_similar(docs).groupBy("doc_id").agg(F.max(F.expr("component_id <> doc_id")).alias("copy"), F.count("*").alias("n"))
+    found = found.where("copy OR n > 1").checkpoint()
+    single = docs.join(found, "doc_id", "left_anti")
+    repeated = docs.join(found.where("NOT copy"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(repeated).select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,8 +51,9 @@ def layout(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> Layout
     return Layout(size // block_bytes + 8, size // BUCKET_BYTES + 8)
 
 
-def block_of(doc_id: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int")
+def block_of(blocks: int, *columns: Column | str) -> Column:
+    """A row's block. The columns must tell rows apart, or rows without id would share one block."""
+    return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")
 
 
 def packed(parts: np.ndarray, cuts: np.ndarray) -> pa.Array:

@@ -156,7 +156,7 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     stretches = learned.mapInArrow(_stretches(head), "tokens binary").checkpoint()
     shared = spark.sparkContext.broadcast((_train(stretches, first, start), head, np.maximum(class_sums, _PRIOR), start))
 
-    grouped = docs.select(exchange.block_of(doc_id, size.blocks).alias("block"), F.col(doc_id).alias("id"), F.col(text).alias("text")).groupBy("block")
+    grouped = docs.select(exchange.block_of(size.blocks, doc_id, text).alias("block"), F.col(doc_id).alias("id"), F.col(text).alias("text")).groupBy("block")
     asked = grouped.applyInArrow(exchange.per_group(_ask, size.buckets), exchange.REQUEST)
     told = asked.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(exchange.per_pair(_tell), exchange.REPLY)
     schema = f"id {docs.schema[doc_id].dataType.simpleString()}, n_tokens long, n_known long, base double, score double"

@@ -10,7 +10,7 @@ probed by binary search for the documents that the short ones leave (DivideSkip)
 
 Equal texts count as one from the start. A family too large for one task is
 dealt out in parts. Members that link with its most typical member are connected
-already; only the others are compared with every part.
+already; only the others search every part, and they are dealt out in parts too.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from spillway.llm import exchange, words
 from spillway.llm.components import components
 from spillway.session import ship_package
 
-#: Documents of one family that one task compares with each other.
-FAMILY_PART = 4096
+#: Documents, and bytes of their shingles, in one part of a family; a task compares two parts.
+FAMILY_PART, FAMILY_BYTES = 4096, 32 << 20
 #: Weight of a binary probe against a merged entry when lists are divided into short and long.
 _PROBE = 0.0085
 
@@ -153,19 +153,26 @@ def _links(texts: DataFrame, percent: int) -> DataFrame:
     hubs = meet.groupBy("key").agg(F.min("node").alias("hub"), F.count("node").alias("n")).where("n > 1")
     families = components(meet.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
     families = families.union(families.select(F.col("root").alias("node"), "root").distinct())
-    members = texts.join(families, "node").select("node", "shingles", "typical", F.col("root").alias("family")).checkpoint()
-    sizes = members.groupBy("family").agg(F.ceil(F.count("node") / FAMILY_PART).cast("int").alias("parts"), F.max_by("node", F.struct("typical", "node")).alias("pivot"))
-    placed = members.select("node", "family").join(sizes, "family")
+    members = texts.join(families, "node").select("node", "shingles", "typical", F.length("shingles").alias("bytes"), F.col("root").alias("family")).checkpoint()
+    parts = lambda: F.ceil(F.greatest(F.count("node") / FAMILY_PART, F.sum("bytes") / FAMILY_BYTES)).cast("int")
+    sizes = members.groupBy("family").agg(parts().alias("parts"), F.max_by("node", F.struct("typical", "node")).alias("pivot"))
+    placed = members.select("node", "family", "bytes").join(sizes, "family")
 
     pivots = placed.where("parts > 1 AND node = pivot").join(members.select("node", F.col("shingles").alias("pivot_shingles")), "node").select("family", "pivot", "pivot_shingles")
     near = members.join(pivots, "family").select("node", "shingles", "pivot_shingles").mapInArrow(_near_pivot(percent), "node long, near boolean").where("near").select("node", "near")
     placed = placed.join(near, "node", "left").withColumn("near", F.coalesce("near", F.lit(False))).checkpoint()
 
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = placed.withColumn("home", own).withColumn("part", F.explode(F.when(F.col("near"), F.array("home")).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))))
-    dealt = dealt.select("node", (F.col("part") == F.col("home")).alias("indexed"), (~F.col("near")).alias("searches"), "family", "part")
-    size = members.agg(F.sum(F.length("shingles"))).first()[0] or 0
-    task = F.pmod(F.xxhash64("family", "part"), F.lit(size // (4 << 20) + 8)).cast("int")
+    # A task compares one part of the family with one part of its members that still search.
+    searching = placed.where("NOT near").groupBy("family").agg(parts().alias("turns"))
+    home, turn = (F.pmod(F.xxhash64("node", F.lit(k)), F.col(n)).cast("int") for k, n in enumerate(("parts", "turns")))
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    held = F.transform(upto("turns"), lambda t: F.struct(F.col("home").alias("part"), t.alias("turn")))
+    asked = F.transform(upto("parts"), lambda p: F.struct(p.alias("part"), F.col("own_turn").alias("turn")))
+    cells = F.when(F.col("near"), held).otherwise(F.array_union(held, asked))
+    dealt = placed.join(searching, "family").withColumns({"home": home, "own_turn": turn}).withColumn("cell", F.explode(cells))
+    dealt = dealt.select("node", "bytes", "family", "cell", (F.col("cell.part") == F.col("home")).alias("indexed"), (~F.col("near") & (F.col("cell.turn") == F.col("own_turn"))).alias("searches"))
+    size = dealt.agg(F.sum("bytes")).first()[0] or 0
+    task = F.pmod(F.xxhash64("family", "cell"), F.lit(size // (4 << 20) + 8)).cast("int")
     found = members.select("node", "shingles").join(dealt, "node").select(task.alias("task"), "node", "shingles", "indexed", "searches")
     edges = found.groupBy("task").applyInArrow(exchange.per_group(_connect, percent), "a long, b long")
     return components(edges.union(placed.where("near").select("node", "pivot")))
@@ -187,8 +194,8 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: s
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.unhex(F.md5(F.col(text))).alias("digest"))
     firsts = rows.groupBy("digest").agg(F.min("id").alias("node"))
     key = lambda id_: F.concat("digest", F.col(id_).cast("string").cast("binary"))
-    grouped = rows.where("id IS NOT NULL AND text IS NOT NULL").select(exchange.block_of("id", size.blocks).alias("block"), "id", "text", key("id").alias("key")).groupBy("block")
-    notes = firsts.where("node IS NOT NULL AND digest IS NOT NULL").select(F.lit(-1).alias("bucket"), exchange.block_of("node", size.blocks).alias("block"), key("node").alias("keys"), F.lit(None).cast("binary").alias("numbers"))
+    grouped = rows.where("id IS NOT NULL AND text IS NOT NULL").select(exchange.block_of(size.blocks, key("id")).alias("block"), "id", "text", key("id").alias("key")).groupBy("block")
+    notes = firsts.where("node IS NOT NULL AND digest IS NOT NULL").select(F.lit(-1).alias("bucket"), exchange.block_of(size.blocks, key("node")).alias("block"), key("node").alias("keys"), F.lit(None).cast("binary").alias("numbers"))
     holders = exchange.replies(grouped.cogroup(notes.groupBy("block")).applyInArrow(exchange.per_pair(_ask, shingle, size.buckets), exchange.REQUEST), exchange.total)
     schema = "node long, n_shingles long, shingles binary, meet array<long>, typical double"
     texts = grouped.cogroup(notes.union(holders).groupBy("block")).applyInArrow(exchange.per_pair(_describe, shingle, percent), schema).checkpoint()

@@ -110,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, doc_id: str = "d
     """
     ship_package(docs.sparkSession)
     size = exchange.layout(docs, text)
-    blocks = docs.select(exchange.block_of(doc_id, size.blocks).alias("block"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    blocks = docs.select(exchange.block_of(size.blocks, doc_id, text).alias("block"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
     grouped = blocks.groupBy("block")
     anchors = exchange.replies(grouped.applyInArrow(exchange.per_group(_ask_anchors, window, size.buckets), exchange.REQUEST), exchange.total)
     windows = grouped.cogroup(anchors.groupBy("block")).applyInArrow(exchange.per_pair(_ask_windows, window, size.buckets), exchange.REQUEST)
