@@ -76,7 +76,7 @@ class FileTopicLog:
     def _lock(self, spark: SparkSession, topic: str) -> str:
         marker = f"{self.topic_path(topic)}/_writer.lock"
         if not storage.create_exclusive(spark, marker):
-            raise TopicWriterBusy(f"topic {topic} already has a writer ({marker})")
+            raise TopicWriterBusy(f"topic {topic} already has a writer; if that one has died, remove {marker}")
         return marker
 
     def append(self, df: DataFrame, topic: str, num_partitions: int, keep: list[str] | tuple = ()) -> DataFrame:
@@ -89,7 +89,7 @@ class FileTopicLog:
         spark = df.sparkSession
         marker = self._lock(spark, topic)
         try:
-            existing = storage.exists(spark, self.topic_path(topic))
+            existing = storage.any_match(spark, f"{self.topic_path(topic)}/partition=*")
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
             tagged = df.select(
                 F.col("key").cast("binary").alias("key"),

@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern``, a path with wildcards."""
+    fs, p = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def create_exclusive(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file; False if it already exists."""
     fs, p = _fs(spark, path)
