@@ -8,9 +8,9 @@ similar texts, and there a T-occurrence search finds the links: the short
 inverted lists of a document's shingles are merged, the long ones are only
 probed by binary search for the documents that the short ones leave (DivideSkip).
 
-Equal texts count as one from the start. A family too large for one task is
-dealt out in parts. Members that link with its most typical member are connected
-already; only the others search every part, and they are dealt out in parts too.
+Equal texts count as one from the start. In a large family, members that link
+with its most typical member are connected already, and only the others search.
+A family too large for one task is dealt out in parts, those that search as well.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from spillway.session import ship_package
 
 #: Documents, and bytes of their shingles, in one part of a family; a task compares two parts.
 FAMILY_PART, FAMILY_BYTES = 4096, 32 << 20
+#: Members from which a family is first compared with its most typical one.
+PIVOT_FROM = 512
 #: Weight of a binary probe against a merged entry when lists are divided into short and long.
 _PROBE = 0.0085
 
@@ -155,10 +157,10 @@ def _links(texts: DataFrame, percent: int) -> DataFrame:
     families = families.union(families.select(F.col("root").alias("node"), "root").distinct())
     members = texts.join(families, "node").select("node", "shingles", "typical", F.length("shingles").alias("bytes"), F.col("root").alias("family")).checkpoint()
     parts = lambda: F.ceil(F.greatest(F.count("node") / FAMILY_PART, F.sum("bytes") / FAMILY_BYTES)).cast("int")
-    sizes = members.groupBy("family").agg(parts().alias("parts"), F.max_by("node", F.struct("typical", "node")).alias("pivot"))
+    sizes = members.groupBy("family").agg(parts().alias("parts"), F.count("node").alias("members"), F.max_by("node", F.struct("typical", "node")).alias("pivot"))
     placed = members.select("node", "family", "bytes").join(sizes, "family")
 
-    pivots = placed.where("parts > 1 AND node = pivot").join(members.select("node", F.col("shingles").alias("pivot_shingles")), "node").select("family", "pivot", "pivot_shingles")
+    pivots = placed.where(f"(parts > 1 OR members >= {PIVOT_FROM}) AND node = pivot").join(members.select("node", F.col("shingles").alias("pivot_shingles")), "node").select("family", "pivot", "pivot_shingles")
     near = members.join(pivots, "family").select("node", "shingles", "pivot_shingles").mapInArrow(_near_pivot(percent), "node long, near boolean").where("near").select("node", "near")
     placed = placed.join(near, "node", "left").withColumn("near", F.coalesce("near", F.lit(False))).checkpoint()
 

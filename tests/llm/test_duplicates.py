@@ -73,9 +73,10 @@ def brute_components(rows):
     return Counter((i, len(s) if i is not None else None, find(i)) for i, s in sets)
 
 
-@pytest.mark.parametrize("part", [2, 4096])
-def test_similar_documents(docs, rows, part, monkeypatch):
+@pytest.mark.parametrize("part, pivot_from", [(2, 512), (4096, 512), (4096, 3)])
+def test_similar_documents(docs, rows, part, pivot_from, monkeypatch):
     monkeypatch.setattr(ngram_join, "FAMILY_PART", part)
+    monkeypatch.setattr(ngram_join, "PIVOT_FROM", pivot_from)
     found = Counter((r.doc_id, r.n_shingles if r.doc_id is not None else None, r.component_id) for r in join_similar(docs).collect())
     assert found == brute_components(rows)
 
