@@ -4,7 +4,7 @@ Passages are compared in a latent space: TF-IDF vectors over hashed words,
 projected on the corpus's leading singular vectors, which a randomised
 (Nystrom) decomposition gets from one sum over all passages. Windows of an
 item's length that point its way are candidates; an item counts as found if a
-long common subsequence and the words of its answer are there too.
+long common subsequence is there too, and the words of its answer if it has one.
 
 Words are runs without white space or punctuation, read in lower case, and known
 by 16-bit hashes from the first pass on, so texts are read once.
@@ -136,19 +136,19 @@ def _windows(n: int, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _search(latent: Latent, items: list[Item], cosine: float, common: float, answer: float):
     directions = [_unit(latent.places[i.words].sum(axis=0)) for i in items]
-    asked = np.concatenate([i.answer for i in items]) if items else np.empty(0, np.uint16)
-    heads = np.cumsum([0, *(len(i.answer) for i in items)])
-    needed = answer * np.diff(heads)
+    asked = np.concatenate([i.words for i in items]) if items else np.empty(0, np.uint16)
+    heads = np.cumsum([0, *(len(i.words) for i in items)])
 
     def match(codes: np.ndarray, run: np.ndarray, item: Item, direction: np.ndarray) -> tuple | None:
         """The candidate window that shares most with the item, if it shares enough."""
         starts, ends = _windows(len(codes), len(item.words))
         near, slack, best = _unit(run[ends] - run[starts]) @ direction, len(item.words) // 4, None
         starts, ends = np.maximum(starts - slack, 0), np.minimum(ends + slack, len(codes))
-        asked = np.zeros(WORDS, bool)
-        asked[item.answer] = True
-        told = np.concatenate([[0], np.cumsum(asked[codes])])
-        for w in np.flatnonzero((near >= cosine) & (told[ends] - told[starts] >= answer * asked.sum())).tolist():
+        # A common subsequence is no longer than the number of the window's words that the item has.
+        own = np.zeros(WORDS, bool)
+        own[item.words] = True
+        held = np.concatenate([[0], np.cumsum(own[codes])])
+        for w in np.flatnonzero((near >= cosine) & ((held[ends] - held[starts]) / len(item.words) >= common)).tolist():
             window = codes[starts[w] : ends[w]]
             share = common_subsequence(item.words, window) / len(item.words)
             if share >= max(common, best[1] if best else 0):
@@ -162,11 +162,11 @@ def _search(latent: Latent, items: list[Item], cosine: float, common: float, ans
         for ids, codes, first in _parts(batches):
             rows = []
             for own, a, b in zip(ids, first[:-1], first[1:]):
-                # A document that lacks an item's answer as a whole lacks it in every window.
+                # Nor is it longer than the number of the item's words that the document has.
                 present[codes[a:b]] = True
-                answered = np.diff(np.concatenate([[0], np.cumsum(present[asked])])[heads])
+                held = np.diff(np.concatenate([[0], np.cumsum(present[asked])])[heads])
                 present[codes[a:b]] = False
-                likely = np.flatnonzero(answered >= needed) if b > a else []
+                likely = np.flatnonzero(held / np.diff(heads) >= common) if b > a else []
                 if len(likely):
                     run = np.concatenate([np.zeros((1, latent.places.shape[1])), np.cumsum(latent.places[codes[a:b]], axis=0, dtype=np.float64)])
                 for i in likely:
@@ -187,11 +187,10 @@ def find_contaminated(
     ``cosine`` is the least similarity of a candidate window, ``common`` the
     least share of the item's words in a common subsequence, ``answer`` the
     least share of the answer's words in the window. Without ``answer_column``
-    an item's answer is the third of its words that are rarest in the corpus.
+    no answer is asked for, as with a null one: a paraphrase may replace any word.
     ``start`` and ``end`` are word positions around the best match. Null texts
-    and items without words match nothing; a null answer asks for nothing; rows
-    of one id are searched each on its own. Ids are integer columns; other
-    columns are not carried. The benchmark is the query set: it is collected and
+    and items without words match nothing; rows of one id are searched each on
+    its own. Ids are integer columns; other columns are not carried. The benchmark is the query set: it is collected and
     broadcast.
     """
     ship_package(docs.sparkSession)
@@ -201,7 +200,6 @@ def find_contaminated(
     items = []
     for own, asked, told in benchmark.select(F.col(item_id).cast("long"), item_text, answers.cast("string")).collect():
         codes = _codes(pa.array([asked], pa.string()))[0]
-        rare = codes[np.argsort(-latent.weights[codes], kind="stable")[: -(-len(codes) // 3)]]
         if len(codes):
-            items.append(Item(own, codes, _codes(pa.array([told], pa.string()))[0] if answer_column else rare))
+            items.append(Item(own, codes, _codes(pa.array([told], pa.string()))[0]))
     return encoded.mapInArrow(_search(latent, items, cosine, common, answer), FOUND).withColumnRenamed("id", doc_id)

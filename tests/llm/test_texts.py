@@ -122,6 +122,18 @@ def test_benchmark_items(spark, docs, texts, no_docs):
     assert find_contaminated(no_docs, items).count() == 0 == find_contaminated(docs, items.where("false")).count()
 
 
+def test_paraphrase_without_the_rare_words_of_an_item(spark):
+    """The texts are made up: a quarter of the item's words, all rare ones, are replaced in the second document."""
+    common, rare = [f"often{k}" for k in range(24)], [f"seldom{k}" for k in range(8)]
+    item = [w for k in range(8) for w in (*common[3 * k : 3 * k + 3], rare[k])]
+    reworded = [f"other{w}" if w in rare else w for w in item]
+    texts = [item, ["before", *reworded, "after"], *([f"filler{k}", common[k]] * 9 for k in range(20))]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item), " ".join(rare)), (2, " ".join(item), None)], "item_id long, text string, answer string")
+    assert {(r.doc_id, r.item_id) for r in find_contaminated(table, items).collect()} == {(0, 1), (1, 1), (0, 2), (1, 2)}
+    assert {(r.doc_id, r.item_id) for r in find_contaminated(table, items, answer_column="answer").collect()} == {(0, 1), (0, 2), (1, 2)}
+
+
 def test_common_subsequence():
     draw = np.random.default_rng(3)
     for _ in range(50):
