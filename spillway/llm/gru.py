@@ -8,6 +8,9 @@ Tokens are numbers: frequent ones first, then one number per tail class.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import islice
+
 import numpy as np
 
 HIDDEN, MEMBERS, HEAD, TAIL = 16, 32, 512, 32
@@ -26,6 +29,11 @@ def weights(vector: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
+def _keep_memory() -> None:
+    """Free one large array, from which on the C library reuses the memory of smaller ones instead of returning it each time."""
+    np.empty(24 << 20, np.uint8)
+
+
 def initial(counts: np.ndarray) -> np.ndarray:
     """A model that starts from the shares of tokens in ``counts`` and small random matrices."""
     vector = np.random.default_rng(3).normal(0, 0.1, SIZE).astype(np.float32)
@@ -41,7 +49,9 @@ def class_of(tokens: np.ndarray) -> np.ndarray:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    out = np.exp(-x)
+    out += 1
+    return np.reciprocal(out, out=out)
 
 
 def step(w: dict, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
@@ -53,9 +63,19 @@ def step(w: dict, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tu
     return new + keep * (state - new), (before, state, keep, reset, new, carried[:, 2 * HIDDEN :])
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of each row's chosen column and, with ``slopes``, the loss's slopes by ``x`` (which changes)."""
+    rows, ones = np.arange(len(x)), np.ones(x.shape[1], x.dtype)
+    # One shift for all rows is enough while no row's sum can vanish beside it.
+    highest = x.max(initial=-np.inf)
+    x -= highest if highest - x.min(initial=np.inf) < 60 else x.max(axis=1, keepdims=True)
+    own = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x @ ones
+    if slopes:
+        x *= (1 / total)[:, None]
+        x[rows, chosen] -= 1
+    return own - np.log(total), x if slopes else None
 
 
 def log_probability(w: dict, states: np.ndarray, tokens: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -63,30 +83,29 @@ def log_probability(w: dict, states: np.ndarray, tokens: np.ndarray, slopes: dic
 
     With ``slopes``, adds the loss's slopes to them and returns those of the states too.
     """
-    group, rows = class_of(tokens), np.arange(len(tokens))
-    shares = _log_softmax(states @ w["classes"] + w["class_bias"])
-    out, back = shares[rows, group], None
-    if slopes is not None:
-        error = np.exp(shares)
-        error[rows, group] -= 1
+    group, learning = class_of(tokens), slopes is not None
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    states, group, member = states[order], group[order], tokens[order] % MEMBERS
+    shares, error = _softmax(states @ w["classes"] + w["class_bias"], group, learning)
+    if learning:
         slopes["classes"] += states.T @ error
-        slopes["class_bias"] += error.sum(axis=0)
-        back = error @ w["classes"].T
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(HEAD // MEMBERS + 1))
+        slopes["class_bias"] += np.ones(len(error), error.dtype) @ error
+        nudges = error @ w["classes"].T
+    cuts = np.searchsorted(group, np.arange(HEAD // MEMBERS + 1)).tolist()
     for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         if a == b:
             continue
-        own = order[a:b]
-        shares = _log_softmax(states[own] @ w["members"][c] + w["member_bias"][c])
-        member = tokens[own] % MEMBERS
-        out[own] += shares[np.arange(b - a), member]
-        if slopes is not None:
-            error = np.exp(shares)
-            error[np.arange(b - a), member] -= 1
-            slopes["members"][c] += states[own].T @ error
-            slopes["member_bias"][c] += error.sum(axis=0)
-            back[own] += error @ w["members"][c].T
+        own, error = _softmax(states[a:b] @ w["members"][c] + w["member_bias"][c], member[a:b], learning)
+        shares[a:b] += own
+        if learning:
+            slopes["members"][c] += states[a:b].T @ error
+            slopes["member_bias"][c] += np.ones(b - a, error.dtype) @ error
+            nudges[a:b] += error @ w["members"][c].T
+    out, back = np.empty_like(shares), None
+    out[order] = shares
+    if learning:
+        back = np.empty_like(nudges)
+        back[order] = nudges
     return out, back
 
 
@@ -106,43 +125,53 @@ def learn_window(w: dict, slopes: dict, before: np.ndarray, tokens: np.ndarray,
     inside = np.flatnonzero(real.ravel())
     back[inside] = log_probability(w, reached[inside], tokens.ravel()[inside], slopes)[1]
     back = back.reshape(len(before), -1, HIDDEN)
-    later, given = np.zeros_like(state), np.empty((len(before), len(state), 3 * HIDDEN), np.float32)
+    old, keep, reset, new, carried = (np.stack(part) for part in list(zip(*trail))[1:])
+    # What a nudge to the state does to the inputs of keep, reset and new, the last as carried over.
+    d_new = (1 - keep) * (1 - new * new)
+    effect = np.stack([(old - new) * keep * (1 - keep), d_new * carried * reset * (1 - reset), d_new * reset], axis=2)
+    given, later, carry = np.empty_like(effect), np.zeros_like(state), np.ascontiguousarray(w["carry"].T)
     for t in range(len(before) - 1, -1, -1):
-        _, old, keep, reset, new, carried = trail[t]
-        up = back[t] + later
-        d_new = up * (1 - keep) * (1 - new * new)
-        d_keep = up * (old - new) * keep * (1 - keep)
-        d_reset = d_new * carried * reset * (1 - reset)
-        given[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        through = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-        slopes["carry"] += old.T @ through
-        later = up * keep + through @ w["carry"].T
-    places = before.ravel()[:, None] * (3 * HIDDEN) + np.arange(3 * HIDDEN)
-    slopes["inputs"] += np.bincount(places.ravel(), given.ravel(), slopes["inputs"].size).reshape(slopes["inputs"].shape)
+        back[t] += later
+        np.multiply(effect[t], back[t][:, None], out=given[t])
+        later = back[t] * keep[t] + given[t].reshape(-1, 3 * HIDDEN) @ carry
+    slopes["carry"] += old.reshape(-1, HIDDEN).T @ given.reshape(-1, 3 * HIDDEN)
+    given[:, :, 2] = back * d_new
+    order = np.argsort(before.ravel().astype(np.int16), kind="stable")
+    read, first = np.unique(before.ravel()[order], return_index=True)
+    slopes["inputs"][read] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
     return state
 
 
-def learn(vector: np.ndarray, texts: list[np.ndarray], start: int, window: int = 16, together: int = 128, rate: float = 0.01) -> np.ndarray:
-    """One pass of truncated backpropagation with Adam over ``texts``; each is read after the token ``start``."""
+def learn(vector: np.ndarray, texts: Iterable[np.ndarray], start: int, window: int = 16, together: int = 128, rate: float = 0.01) -> tuple[np.ndarray, int]:
+    """The model after one pass over every token of ``texts``, and their number.
+
+    Truncated backpropagation with Adam: texts run side by side, window after
+    window, each from the token ``start`` to its end with its state carried
+    over. A text that ends makes room for the next, so only those that run are
+    held. Windows with fewer tokens than earlier ones move the weights less.
+    """
+    _keep_memory()
     vector = vector.astype(np.float32)
-    w, mean, square, n = weights(vector), np.zeros_like(vector), np.zeros_like(vector), 0
-    for at in range(0, len(texts), together):
-        own = texts[at : at + together]
-        longest = -(-max(map(len, own)) // window) * window
-        tokens, real = np.full((longest + 1, len(own)), start), np.zeros((longest, len(own)), bool)
-        for i, text in enumerate(own):
-            tokens[1 : len(text) + 1, i] = text
-            real[: len(text), i] = True
-        state = np.zeros((len(own), HIDDEN), np.float32)
-        for t in range(0, longest, window):
-            slope = np.zeros_like(vector)
-            state = learn_window(w, weights(slope), tokens[t : t + window], tokens[t + 1 : t + window + 1], real[t : t + window], state)
-            slope /= max(1, real[t : t + window].sum())
-            n += 1
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            vector -= rate * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-6)
-    return vector
+    w, mean, square, n, learned = weights(vector), np.zeros_like(vector), np.zeros_like(vector), 0, 0
+    waiting, running, state, most = iter(texts), [], np.zeros((0, HIDDEN), np.float32), 1
+    while True:
+        stay = [i for i, (text, at) in enumerate(running) if at < len(text) - 1]
+        new = [(np.append(start, text), 0) for text in islice(waiting, together - len(stay))]
+        running, state = [running[i] for i in stay] + new, np.concatenate([state[stay], np.zeros((len(new), HIDDEN), np.float32)])
+        if not running:
+            return vector, learned
+        tokens, sizes = np.full((len(running), window + 1), start), np.empty(len(running), int)
+        for i, (text, at) in enumerate(running):
+            part = text[at : at + window + 1]
+            tokens[i, : len(part)], sizes[i] = part, len(part) - 1
+        running = [(text, at + window) for text, at in running]
+        tokens, slope, read = np.ascontiguousarray(tokens.T), np.zeros_like(vector), int(sizes.sum())
+        state = learn_window(w, weights(slope), tokens[:-1], tokens[1:], np.arange(window)[:, None] < sizes, state)
+        slope /= max(1, read)
+        n, learned, most = n + 1, learned + read, max(most, read)
+        mean += 0.1 * (slope - mean)
+        square += 0.01 * (slope * slope - square)
+        vector -= rate * (read / most) * (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-6)
 
 
 def score(vector: np.ndarray, tokens: np.ndarray, first: np.ndarray, start: int, window: int = 32) -> np.ndarray:
@@ -151,6 +180,7 @@ def score(vector: np.ndarray, tokens: np.ndarray, first: np.ndarray, start: int,
     ``first`` has each text's first token. Texts run side by side, longest
     first, and keep their state from window to window until they end.
     """
+    _keep_memory()
     w, sizes = weights(vector), np.diff(first)
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = first[:-1][order], sizes[order]

@@ -3,7 +3,7 @@
 Word counts come from every training document. The most frequent words get
 their own place in the recurrent model; the others share classes by their
 endings, and their part of a class is their share of its counts. The recurrent
-weights learn from one stretch of each training document, in every task on its
+weights learn from every token of each training document, in every task on its
 own, and are averaged between rounds.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from spillway.llm import exchange, gru, sums, words
 from spillway.session import ship_package
 
-#: Tokens of a training document that the recurrent weights learn from, and passes over them.
-STRETCH, ROUNDS = 48, 2
+#: Passes of the recurrent weights over the training documents.
+ROUNDS = 2
 BLOCK_BYTES = 12 << 20
 _END = np.uint64(0xFFFFFFFFFFFFFFE0)
 _PRIOR = 0.1
@@ -85,26 +85,27 @@ def _model_tokens(head: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(number < 0, gru.HEAD + (keys % np.uint64(gru.TAIL)).astype(np.int64), number)
 
 
-def _stretches(head: np.ndarray):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbered(head: np.ndarray):
+    """The model's numbers for all tokens of each text."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, "text"):
             keys, first = _tokens(part["text"])
-            tokens, spare = _model_tokens(head, keys).astype(np.int16), np.maximum(np.diff(first) - STRETCH, 0)
-            at = first[:-1] + (keys[first[:-1]] >> np.uint64(8)).astype(np.int64) % (spare + 1)
-            yield pa.record_batch({"tokens": pa.array([tokens[a : min(a + STRETCH, b)].tobytes() for a, b in zip(at, first[1:])], pa.binary())})
+            yield pa.record_batch({"tokens": exchange.packed(_model_tokens(head, keys).astype(np.int16), first)})
 
-    return cut
+    return number
 
 
-def _train(stretches: DataFrame, vector: np.ndarray, start: int) -> np.ndarray:
-    """Rounds of learning in every task and averaging by the number of texts."""
+def _train(numbered: DataFrame, vector: np.ndarray, start: int) -> np.ndarray:
+    """Rounds of learning in every task and averaging by the number of tokens."""
     for k in range(ROUNDS):
         def learn(batches: Iterator[pa.RecordBatch], vector=vector, rate=0.01 / (k + 1)) -> Iterator[pa.RecordBatch]:
-            texts = [np.frombuffer(t, np.int16).astype(np.int64) for batch in batches for t in batch["tokens"].to_pylist()]
-            if texts:
-                yield sums.pieces({"model": np.append(gru.learn(vector, texts, start, rate=rate), 1.0) * len(texts)})
+            texts = (np.frombuffer(t.as_buffer(), np.int16) for batch in batches for t in batch["tokens"])
+            own, n = gru.learn(vector, texts, start, rate=rate)
+            if n:
+                yield sums.pieces({"model": np.append(own, 1.0) * n})
 
-        total = sums.add_up(stretches.mapInArrow(learn, sums.PIECES), gru.SIZE + 1).get("model")
+        total = sums.add_up(numbered.mapInArrow(learn, sums.PIECES), gru.SIZE + 1).get("model")
         if total is not None:
             vector = (total[:-1] / total[-1]).astype(np.float32)
     return vector
@@ -153,8 +154,8 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     start = 0
 
     first = gru.initial(np.concatenate([counts, np.zeros(gru.HEAD - len(counts)), class_sums]))
-    stretches = learned.mapInArrow(_stretches(head), "tokens binary").checkpoint()
-    shared = spark.sparkContext.broadcast((_train(stretches, first, start), head, np.maximum(class_sums, _PRIOR), start))
+    numbered = learned.mapInArrow(_numbered(head), "tokens binary").checkpoint()
+    shared = spark.sparkContext.broadcast((_train(numbered, first, start), head, np.maximum(class_sums, _PRIOR), start))
 
     grouped = docs.select(exchange.block_of(size.blocks, doc_id, text).alias("block"), F.col(doc_id).alias("id"), F.col(text).alias("text")).groupBy("block")
     asked = grouped.applyInArrow(exchange.per_group(_ask, size.buckets), exchange.REQUEST)

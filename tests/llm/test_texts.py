@@ -84,6 +84,19 @@ def test_language_model(docs, rows, no_docs):
     assert score_documents(no_docs, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_whole_texts(spark):
+    """A few long texts repeat eight words in one order, which takes many more windows to learn than one per text."""
+    table = spark.createDataFrame([(i, " ".join("abcdefgh"[(i + k) % 8] for k in range(3000))) for i in range(8)], "doc_id long, text string").coalesce(1)
+    for r in score_documents(table, F.lit(True)).collect():
+        assert r.score > 0.5 * r.base_score
+
+
+def test_every_token_is_learned_from_once():
+    draw = np.random.default_rng(2)
+    texts = [draw.integers(0, 500, n) for n in (1, 700, 16, 17, 33, 2, 150)]
+    assert gru.learn(gru.initial(draw.random(gru.HEAD + gru.TAIL)), iter(texts), 0, together=3)[1] == sum(map(len, texts))
+
+
 def test_backpropagation_matches_finite_differences():
     draw = np.random.default_rng(0)
     vector = (gru.initial(draw.random(gru.HEAD + gru.TAIL)) + draw.normal(0, 0.2, gru.SIZE)).astype(np.float64)
