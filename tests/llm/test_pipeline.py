@@ -23,6 +23,15 @@ def test_different_texts_under_one_id_stay(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e f"), (1, "g h i j k l")]
 
 
+def test_benchmark_items_in_documents_without_id(spark, tmp_path):
+    """The item and the documents are made up."""
+    item = " ".join(f"asked{k}" for k in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"before {item} after"), (None, "clean without id"), (1, item), (1, "clean with a shared id"), (2, None)]
+    kept = corpus_pipeline.drop_benchmark_items(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
 def test_lines_of_documents_without_id(spark):
     lines = "one\ntwo\nthree"
     table = spark.createDataFrame([(None, f"{lines}\n{k}") for k in range(20)] + [(None, f"{lines}\n0")], "doc_id long, text string")
