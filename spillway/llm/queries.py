@@ -12,9 +12,11 @@ from spillway.llm.language_id import identify_language, learn_languages
 from spillway.llm.line_dedup import remove_repeated_lines
 from spillway.llm.lm_scoring import score_documents
 from spillway.llm.ngram_join import join_similar
+from spillway.llm.quality_classifier import learn_quality, measure_texts, score_quality
 from spillway.llm.quality_rules import judge_quality
 from spillway.llm.source_mixing import calibrate, sample
 from spillway.llm.substring_dedup import remove_repeated_passages
+from spillway.llm.token_alignment import align_tokenizers
 from spillway.llm.token_counts import count_tokens
 from spillway.llm.token_packing import pack_tokens
 
@@ -101,3 +103,18 @@ def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_fold(10) == 0, F.lit(False))
     found = score_documents(_table(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from four fifths of the rated documents."""
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    measured = measure_texts(_table(spark, folder, "documents")).checkpoint()
+    rated = measured.where(~held_out).join(_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")), "doc_id")
+    found = score_quality(measured, learn_quality(rated))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its pairs of tokens are."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return align_tokenizers(_table(spark, folder, "documents"), *files)
