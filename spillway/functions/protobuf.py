@@ -12,7 +12,7 @@ copy of a scalar wins, copies of a nested message merge, unknown field
 numbers and known numbers with another wire type are skipped, and absent
 scalars read as their defaults. A payload that breaks the wire format, holds
 invalid UTF-8 in a string field, or is NULL (a tombstone) gives NULL fields
-and a non-empty ``error``.
+and a non-empty ``error``. Of tags and lengths only the low 32 bits count.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ from pyspark.sql import types as T
 from google.protobuf import descriptor as _d
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 from google.protobuf import duration_pb2, timestamp_pb2
+from google.protobuf.message import DecodeError
 
+from spillway.functions.wire import narrowed
 from spillway.session import ship_package
 
 _FD = descriptor_pb2.FieldDescriptorProto
@@ -370,15 +372,39 @@ def _payload_views(values: pa.Array) -> list:
     ]
 
 
-def _decode_batch(values: pa.Array, mt: MessageType, raw_ts: bool, fields: tuple | None) -> pa.Array:
-    cls = _message_class(mt.descriptor_set, mt.full_name)
+def _message_fields(desc: _d.Descriptor, open_types: tuple = ()) -> dict[int, dict]:
+    """Numbers of the fields that are messages, with those of their types; a type inside itself is not followed."""
+    inner = {f.number: f.message_type for f in desc.fields if f.message_type is not None and f.message_type.full_name not in open_types}
+    return {number: _message_fields(t, (*open_types, desc.full_name)) for number, t in inner.items()}
+
+
+@functools.lru_cache(maxsize=64)
+def _parser(descriptor_set: bytes, full_name: str):
+    """Payload to message. What the runtime refuses is tried again with tags and lengths cut to 32 bits."""
+    cls = _message_class(descriptor_set, full_name)
+    nested = _message_fields(cls.DESCRIPTOR)
+
+    def parse(payload):
+        try:
+            return cls.FromString(payload)
+        except DecodeError:
+            narrow = narrowed(bytes(payload), nested)
+            if narrow is None:
+                raise
+            return cls.FromString(narrow)
+
+    return parse
+
+
+def decode_payloads(payloads: list, mt: MessageType, raw_ts: bool = False, fields: tuple | None = None) -> pa.StructArray:
+    """Payloads (bytes or None) as structs of the message's fields and ``error``."""
     read, width, positions, names, types = _row_plan(mt.descriptor_set, mt.full_name, raw_ts, fields)
-    parse = cls.FromString
+    parse = _parser(mt.descriptor_set, mt.full_name)
     empty = (None,) * width
     prefix = f"Error parsing message with type '{mt.full_name}': "
     rows: list = []
     errors: list = []
-    for payload in _payload_views(values):
+    for payload in payloads:
         if payload is None:
             rows.append(empty)
             errors.append("null value (tombstone)")
@@ -454,7 +480,7 @@ def from_protobuf_column(
     schema = decoded_schema(mt, raw_timestamps, fields_t)
 
     def decode(values: pa.Array) -> pa.Array:
-        return _decode_batch(values, mt, raw_timestamps, fields_t)
+        return decode_payloads(_payload_views(values), mt, raw_timestamps, fields_t)
 
     ship_package()
     udf = F.arrow_udf(decode, schema).asNondeterministic()
@@ -472,16 +498,16 @@ def decode_errors_by_key(key: Column, payload: Column, types: dict[str, MessageT
         key_list = keys.to_pylist()
         out: list = [None] * len(key_list)
         views = _payload_views(values)
-        classes = {k: _message_class(mt.descriptor_set, mt.full_name) for k, mt in types.items()}
+        parsers = {k: _parser(mt.descriptor_set, mt.full_name) for k, mt in types.items()}
         for i, (k, v) in enumerate(zip(key_list, views)):
-            cls = classes.get(k)
-            if cls is None:
+            parse = parsers.get(k)
+            if parse is None:
                 out[i] = "no message type"
             elif v is None:
                 out[i] = "null value (tombstone)"
             else:
                 try:
-                    cls.FromString(v)
+                    parse(v)
                 except Exception as exc:
                     out[i] = f"undecodable {types[k].full_name}: {exc}"
         return pa.array(out, type=pa.string())

@@ -23,20 +23,15 @@ def _varint(b, i):
             raise Malformed("varint too long")
 
 
-# Tags are 32-bit varints; field numbers run from 1 to 2**29 - 1.
-MAX_TAG = 2**32 - 1
-
-
-def _tag(b, i):
-    tag, i = _varint(b, i)
-    if tag > MAX_TAG:
-        raise Malformed("tag wider than 32 bits")
-    return tag, i
+def _varint32(b, i):
+    """Of tags and lengths only the low 32 bits count."""
+    value, i = _varint(b, i)
+    return value & (2**32 - 1), i
 
 
 def _skip_group(b, i, number):
     while True:
-        tag, i = _tag(b, i)
+        tag, i = _varint32(b, i)
         field, wire = tag >> 3, tag & 7
         if field == 0:
             raise Malformed("field number 0")
@@ -56,7 +51,7 @@ def _skip(b, i, field, wire):
             raise Malformed("fixed field past the end")
         return end
     if wire == 2:
-        n, i = _varint(b, i)
+        n, i = _varint32(b, i)
         if i + n > len(b):
             raise Malformed("length past the end")
         return i + n
@@ -74,7 +69,7 @@ def parse(b, spec):
     """``spec`` maps field numbers to (name, kind); kind is str, i32, i64 or ts."""
     out, i = {}, 0
     while i < len(b):
-        tag, i = _tag(b, i)
+        tag, i = _varint32(b, i)
         field, wire = tag >> 3, tag & 7
         if field == 0:
             raise Malformed("field number 0")
@@ -82,7 +77,7 @@ def parse(b, spec):
             raise Malformed("group end at top level")
         name, kind = spec.get(field, (None, None))
         if kind in ("str", "ts") and wire == 2:
-            n, i = _varint(b, i)
+            n, i = _varint32(b, i)
             if i + n > len(b):
                 raise Malformed("length past the end")
             chunk, i = b[i:i + n], i + n
