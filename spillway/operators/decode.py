@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spillway.functions.elements import holds_any_field, messages_inside
 from spillway.functions.json_bind import bind_json_object, is_null_literal
 from spillway.functions.protobuf import MessageType, decoded_schema, from_protobuf_column
 from spillway.functions.text import kv_key, kv_malformed, kv_value, utf8_text
-from spillway.records import PERSON_JSON_FIELDS
+from spillway.records import EVENT_ONLY_FIELDS, EVENT_STORE, PEOPLE, PERSON_JSON_FIELDS
 
 REJECT_COLUMNS = ["topic", "partition", "offset", "value", "error"]
 # Envelope columns decoders keep: what names a message and its payload. The
@@ -78,6 +79,38 @@ def decode_protobuf(
     return df.withColumn("_msg", msg).select(*_envelope_cols(df), *[F.col("_msg")[n].alias(n) for n in names])
 
 
+def decode_batches(df: DataFrame, element: MessageType, number: int, label: int, label_name: str) -> DataFrame:
+    """One row per message in the repeated field ``number`` of each value: its ``position``, fields and ``error``.
+
+    A malformed message inside has an error and leaves its neighbours alone.
+    A value that is malformed as a whole gives one row at position -1; a sound
+    one without messages gives none. ``label_name`` is the value's text field
+    ``label``.
+    """
+    split = df.withColumn("_batch", messages_inside(F.col("value"), element, number, label))
+    whole = F.col("_batch.error")
+    each = F.posexplode(F.coalesce("_batch.messages", F.array(F.lit(None)))).alias("position", "_message")
+    rows = split.select(*_envelope_cols(df), F.col("_batch.label").alias(label_name), whole.alias("_whole"), each)
+    names = [f.name for f in decoded_schema(element).fields if f.name != "error"]
+    return rows.select(
+        *_envelope_cols(df), F.when(F.col("_whole").isNull(), F.col("position")).otherwise(-1).alias("position"), label_name,
+        *[F.col("_message")[n].alias(n) for n in names], F.coalesce("_whole", "_message.error").alias("error"),
+    )
+
+
+def split_events_from_people(df: DataFrame) -> DataFrame:
+    """Decodes a people topic that also gets events: adds ``kind`` (event, person or NULL), structs of both and ``error``.
+
+    An event decodes as a person without error. It is told by fields that only
+    events have; numbers that neither type knows prove nothing.
+    """
+    event, person = (from_protobuf_column(F.col("value"), mt) for mt in (EVENT_STORE, PEOPLE))
+    read = df.withColumns({"event": event, "person": person, "_telling": holds_any_field(F.col("value"), EVENT_ONLY_FIELDS)})
+    is_event = F.col("event.error").isNull() & F.col("_telling")
+    kind = F.when(is_event, "event").when(F.col("person.error").isNull(), "person")
+    return read.select(*_envelope_cols(df), kind.alias("kind"), "event", "person", F.when(kind.isNull(), F.col("person.error")).alias("error"))
+
+
 def malformed_message(topic: Column, partition: Column, offset: Column, error: Column) -> Column:
     return F.concat(
         F.lit("malformed message in topic "), F.coalesce(topic, F.lit("?")),

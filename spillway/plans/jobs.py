@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,16 @@ from pyspark.sql.streaming import StreamingQuery
 from spillway.operators import decode as dec
 from spillway.operators import project
 from spillway.operators.census import route_by_format
-from spillway.records import EVENT_COLUMNS, EVENT_STORE, PEOPLE, PERSON_JSON_FIELDS
+from spillway.records import (
+    BATCH_EVENTS_FIELD,
+    BATCH_ID_FIELD,
+    ENVELOPE_COLUMNS,
+    EVENT_COLUMNS,
+    EVENT_STORE,
+    PEOPLE,
+    PERSON_JSON_FIELDS,
+    PERSON_PROTO_COLUMNS,
+)
 from spillway.sinks.console import print_lines
 from spillway.sinks.exactly_once import PositionKeyedTable
 from spillway.sinks.jdbc import DEFAULT_MAX_RETRIES, with_retries
@@ -271,6 +281,68 @@ def event_exactly_once(
     return _run(spark, source, opts, lambda b: dec.decode_protobuf(b, EVENT_STORE), deliver, deliveries=2)
 
 
+EVENT_PLACE = ["topic", "partition", "offset", "position", "batch_id"]
+
+
+def event_batches(
+    spark: SparkSession, source: TopicSource, events: PositionKeyedTable, rejects: PositionKeyedTable, opts: JobOptions
+) -> StreamingQuery:
+    """Load the events that come in batches one by one, and set malformed events and batches aside with their place.
+
+    Both tables are keyed by topic position and hold ``position`` within it, so
+    retries and restarts add nothing.
+    """
+    decode = lambda b: dec.decode_batches(b, EVENT_STORE, BATCH_EVENTS_FIELD, BATCH_ID_FIELD, "batch_id")
+
+    def deliver(good: DataFrame, decoded: DataFrame, batch_id: int) -> None:
+        retrying(events.write_batch, opts)(good.select(*EVENT_PLACE, *EVENT_COLUMNS), batch_id)
+        bad = decoded.where(F.col("error").isNotNull())
+        retrying(rejects.write_batch, opts)(bad.select(*EVENT_PLACE, "error"), batch_id)
+
+    return _run(spark, source, opts, decode, deliver, deliveries=4)
+
+
+def recover_misrouted_events(
+    spark: SparkSession, source: TopicSource, events: Writer, people: Writer, opts: JobOptions, copy: Writer | None = None
+) -> StreamingQuery:
+    """Load the events found on a people topic, and deliver the people that remain.
+
+    ``events`` takes the columns of the event table; ``copy`` also gets each
+    event's partition, offset and all its fields.
+    """
+
+    def deliver(good: DataFrame, decoded: DataFrame, batch_id: int) -> None:
+        found = good.where("kind = 'event'").select("partition", "offset", *[f"event.{c}" for c in EVENT_COLUMNS])
+        retrying(events, opts)(project.event_project(found))
+        retrying(people, opts)(good.where("kind = 'person'").select("partition", "offset", *[f"person.{c}" for c in PERSON_PROTO_COLUMNS]))
+        if copy is not None:
+            retrying(copy, opts)(found)
+
+    return _run(spark, source, opts, dec.split_events_from_people, deliver, deliveries=3)
+
+
+ARCHIVE_FOLDERS = ("topic", "day")
+
+
+def archive_topics(spark: SparkSession, sources: list[TopicSource], archive: PositionKeyedTable, opts: JobOptions) -> StreamingQuery:
+    """File every message of several topics, undecoded, by topic and the UTC day of its timestamp.
+
+    One stream reads all topics. A message that arrives late goes to its own day.
+    """
+    day = F.expr("date_from_unix_date(int((unix_micros(timestamp) - pmod(unix_micros(timestamp), 86400000000)) div 86400000000))")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The table reads a batch more than once: for its offset ranges and for its rows.
+        batch = batch.persist()
+        try:
+            retrying(archive.write_batch, opts)(batch.withColumn("day", day), batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = reduce(DataFrame.union, [source.stream(spark, opts.checkpoint).select(*ENVELOPE_COLUMNS) for source in sources])
+    return runner.start(stream, handle, opts.checkpoint, opts.trigger, opts.name)
+
+
 def route_processed_data(
     spark: SparkSession, source: TopicSource, routes: dict[str, Writer], opts: JobOptions
 ) -> StreamingQuery:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from spillway.functions.protobuf import MessageType, define_messages
+from spillway.functions.wire import BYTES, VARINT
 
 # One message read from a topic: the shape of Spark's Kafka source.
 ENVELOPE = T.StructType(
@@ -47,6 +48,11 @@ _DESCRIPTORS = define_messages(
 PEOPLE = MessageType(_DESCRIPTORS, "ingest.People")
 EVENT_STORE = MessageType(_DESCRIPTORS, "ingest.EventStore")
 
+# Fields of an event, by number and wire type, that no person has.
+EVENT_ONLY_FIELDS = {5: VARINT, 6: BYTES, 7: VARINT, 8: BYTES, 9: BYTES}
+# A batch of events: its id, and the repeated field that holds the events.
+BATCH_ID_FIELD, BATCH_EVENTS_FIELD = 1, 2
+
 PERSON_PROTO_COLUMNS = [f[0] for f in PEOPLE_FIELDS]
 EVENT_COLUMNS = [f[0] for f in EVENT_STORE_FIELDS]
 # The event_store table stores the first eight event fields, not created_at.

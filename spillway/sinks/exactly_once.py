@@ -40,12 +40,16 @@ def _batch_name(spark: SparkSession, batch_id: int) -> str:
 
 @dataclass
 class PositionKeyedTable:
+    """``within`` tells apart the rows that one message gives; ``filed_by`` names columns whose values get folders."""
+
     path: str
     key: tuple = tuple(POSITION)
+    within: tuple = ()
+    filed_by: tuple = ()
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        batch = df.dropDuplicates(list(self.key))
+        batch = df.dropDuplicates([*self.key, *self.within])
         if storage.exists(spark, self.path):
             batch = self._without_stored(spark, batch, batch_id)
         (
@@ -53,7 +57,7 @@ class PositionKeyedTable:
             .sortWithinPartitions(*self.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(*self.filed_by, BATCH_COLUMN)
             .parquet(self.path)
         )
 

@@ -52,6 +52,24 @@ def _number_within_task(batches):
         yield batch.append_column("_n", pa.array(local, pa.int64()))
 
 
+def _once_and_numbered(batches):
+    """Rows sorted by their place in another log, without those that repeat it, numbered by :func:`_number_within_task`."""
+
+    def once():
+        last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            place = np.stack([batch["source_partition"].to_numpy(), batch["source_offset"].to_numpy()])
+            new = np.ones(len(batch), bool)
+            new[1:] = (place[:, 1:] != place[:, :-1]).any(axis=0)
+            new[0] = last is None or (place[:, 0] != last).any()
+            last = place[:, -1].copy()
+            yield batch.filter(pa.array(new))
+
+    return _number_within_task(once())
+
+
 class TopicWriterBusy(RuntimeError):
     """Another writer holds the topic."""
 
@@ -110,21 +128,8 @@ class FileTopicLog:
             # cut the lineage once, into the shared checkpoint folder.
             storage.checkpoint_root(spark)
             numbered = numbered.checkpoint(eager=True)
-            counts = numbered.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_c"))
-            before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-            bases = counts.withColumn("_base", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-            if existing:
-                ends = partition_bounds(self.read(spark, topic)).select("partition", F.col("log_end").alias("_end"))
-                bases = bases.join(ends, "partition", "left")
-            else:
-                bases = bases.withColumn("_end", F.lit(0).cast("long"))
-            bases = bases.select("partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first"))
-            # At most one row per log partition and scan task: bounded without counting.
-            if num_partitions * numbered.rdd.getNumPartitions() <= BROADCAST_COUNTS_LIMIT:
-                bases = F.broadcast(bases)
-            positioned = numbered.join(bases, ["partition", "_task"]).select(
-                "key", "value", F.lit(topic).alias("topic"), "partition",
-                (F.col("_first") + F.col("_n")).alias("offset"),
+            positioned = self._with_offsets(numbered, topic, num_partitions, existing).select(
+                "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                 F.lit(now).cast("timestamp").alias("timestamp"),
                 F.lit(LOG_APPEND_TIME).alias("timestampType"),
                 *keep,
@@ -136,6 +141,53 @@ class FileTopicLog:
         finally:
             storage.remove_marker(spark, marker)
 
+    def _with_offsets(self, numbered: DataFrame, topic: str, num_partitions: int, existing: bool) -> DataFrame:
+        """Rows numbered within their task (``_task``, ``_n``) with their ``offset``: tasks follow each other in order."""
+        counts = numbered.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_c"))
+        before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        bases = counts.withColumn("_base", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+        if existing:
+            ends = partition_bounds(self.read(numbered.sparkSession, topic)).select("partition", F.col("log_end").alias("_end"))
+            bases = bases.join(ends, "partition", "left")
+        else:
+            bases = bases.withColumn("_end", F.lit(0).cast("long"))
+        bases = bases.select("partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first"))
+        # At most one row per log partition and scan task: bounded without counting.
+        if num_partitions * numbered.rdd.getNumPartitions() <= BROADCAST_COUNTS_LIMIT:
+            bases = F.broadcast(bases)
+        return numbered.join(bases, ["partition", "_task"]).withColumn("offset", F.col("_first") + F.col("_n"))
+
+    def copy(self, envelope: DataFrame, topic: str, num_partitions: int) -> DataFrame:
+        """Copy the messages of another log into the new, empty ``topic`` with ``num_partitions`` partitions.
+
+        Each position is copied once, with its key, value and times. Equal keys
+        share a partition, where messages from one source partition keep their
+        order; messages without key are spread. Rows are dealt to tasks by ranges
+        of new partition, source partition and offset, so the messages of a busy
+        key go to many tasks and still come out in order. Returns
+        ``source_partition, source_offset, partition, offset`` of every message.
+        """
+        spark = envelope.sparkSession
+        order = ["partition", "source_partition", "source_offset"]
+        marker = self._lock(spark, topic)
+        try:
+            if storage.any_match(spark, f"{self.topic_path(topic)}/partition=*"):
+                raise ValueError(f"topic {topic} already holds messages")
+            tagged = envelope.select(
+                "key", "value", "timestamp", "timestampType",
+                F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                F.pmod(F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key")), F.lit(num_partitions)).cast("int").alias("partition"),
+            )
+            ranged = tagged.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_task", F.spark_partition_id())
+            ship_package(spark)
+            storage.checkpoint_root(spark)
+            numbered = ranged.mapInArrow(_once_and_numbered, T.StructType([*ranged.schema.fields, T.StructField("_n", T.LongType())])).checkpoint()
+            placed = self._with_offsets(numbered, topic, num_partitions, existing=False).withColumn("topic", F.lit(topic))
+            placed.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("partition").parquet(self.topic_path(topic))
+            return placed.select("source_partition", "source_offset", "partition", "offset")
+        finally:
+            storage.remove_marker(spark, marker)
+
     def mirror(self, envelope: DataFrame, topic: str) -> None:
         """Copy envelope rows of ``topic`` as they are, keeping partitions and offsets."""
         spark = envelope.sparkSession
