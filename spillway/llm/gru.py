@@ -142,7 +142,7 @@ def learn_window(w: dict, slopes: dict, before: np.ndarray, tokens: np.ndarray,
     return state
 
 
-def learn(vector: np.ndarray, texts: Iterable[np.ndarray], start: int, window: int = 16, together: int = 512, rate: float = 0.01) -> tuple[np.ndarray, int]:
+def learn(vector: np.ndarray, texts: Iterable[np.ndarray], start: int, window: int = 32, together: int = 256, rate: float = 0.01) -> tuple[np.ndarray, int]:
     """The model after one pass over every token of ``texts``, and their number.
 
     Truncated backpropagation with Adam: texts run side by side, window after
