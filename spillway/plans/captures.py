@@ -560,7 +560,7 @@ def _envelope_copy(spark: SparkSession, name: str, source: TopicSource, commits:
     def handle(batch: DataFrame, batch_id: int) -> None:
         copy.append(batch)
         if commits is not None:
-            commits.commit(batch, batch_id)
+            commits.commit(batch, batch_id, source.log_to_read(spark, f"{base}/checkpoint"))
 
     runner.drain(runner.start(source.stream(spark, f"{base}/checkpoint"), handle, f"{base}/checkpoint",
                               runner.AVAILABLE_NOW))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from spillway import storage
 from spillway.plans import jobs
-from spillway.plans.captures import REJECTS, TOPIC_TABLES, read_topic, table_path, target_table, topic_source
+from spillway.plans.captures import REJECTS, TOPIC_TABLES, read_table, read_topic, table_path, target_table, topic_source
 from spillway.records import ENVELOPE_COLUMNS, EVENT_COLUMNS, EVENT_STORE
 from spillway.sinks.exactly_once import PositionKeyedTable
 from spillway.sinks.topic_log import FileTopicLog
 from spillway.sources.topics import TopicSource
 from spillway.streaming import runner
-from spillway.streaming.runner import ParquetTable
+from spillway.streaming.catch_up import catch_up
+from spillway.streaming.runner import GroupCommits, ParquetTable
 
 EVENT_TYPES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_STORE.spark_schema().fields)
 WIDE_PARTITIONS = 24
@@ -70,3 +71,12 @@ def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     sources = [topic_source(folder, topic, group_id="archive") for topic in TOPIC_TABLES] + [_batch_source(folder)]
     runner.drain(jobs.archive_topics(spark, sources, archive, _drained(base)))
     return archive.read(spark).select(*ENVELOPE_COLUMNS, "day")
+
+
+def group_catch_up(spark: SparkSession, folder: str, group_id: str = "event-tail", per_round: int = 2_000) -> DataFrame:
+    """A group's commits while it reads its backlog of event_store in rounds, in offset order."""
+    base = storage.work_dir(spark, "group_catch_up")
+    source = topic_source(folder, "event_store", group_id=group_id, commits=read_table(spark, folder, "group_offsets"))
+    delivered = ParquetTable(f"{base}/messages")
+    rounds = catch_up(spark, source, GroupCommits(f"{base}/commits", group_id), lambda batch, n: delivered.append(batch), per_round)
+    return rounds.select("partition", "round", "first_offset", "last_offset", "messages", "committed")

@@ -70,6 +70,40 @@ def _once_and_numbered(batches):
     return _number_within_task(once())
 
 
+def _with_offsets(numbered: DataFrame, num_partitions: int, ends: DataFrame | None = None) -> DataFrame:
+    """Rows numbered within their task (``_task``, ``_n``) with their ``offset``: tasks follow each other in order.
+
+    ``ends`` has the next free offset of partitions that already hold messages.
+    """
+    counts = numbered.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.withColumn("_base", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    if ends is not None:
+        bases = bases.join(ends.select("partition", F.col("log_end").alias("_end")), "partition", "left")
+    else:
+        bases = bases.withColumn("_end", F.lit(0).cast("long"))
+    bases = bases.select("partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first"))
+    # At most one row per log partition and scan task: bounded without counting.
+    if num_partitions * numbered.rdd.getNumPartitions() <= BROADCAST_COUNTS_LIMIT:
+        bases = F.broadcast(bases)
+    return numbered.join(bases, ["partition", "_task"]).withColumn("offset", F.col("_first") + F.col("_n")).drop("_task", "_n", "_first")
+
+
+def place_in_order(rows: DataFrame, num_partitions: int) -> DataFrame:
+    """``rows`` once each, with an ``offset``: 0, 1, 2 and so on in each ``partition``, in the order of their source.
+
+    ``source_partition`` and ``source_offset`` name a row; rows that repeat one are
+    left out. Rows are dealt to tasks by ranges of partition and source position,
+    so a partition that holds most rows still goes to many tasks.
+    """
+    spark, order = rows.sparkSession, ["partition", "source_partition", "source_offset"]
+    ship_package(spark)
+    storage.checkpoint_root(spark)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_task", F.spark_partition_id())
+    numbered = ranged.mapInArrow(_once_and_numbered, T.StructType([*ranged.schema.fields, T.StructField("_n", T.LongType())]))
+    return _with_offsets(numbered.checkpoint(), num_partitions)
+
+
 class TopicWriterBusy(RuntimeError):
     """Another writer holds the topic."""
 
@@ -128,7 +162,8 @@ class FileTopicLog:
             # cut the lineage once, into the shared checkpoint folder.
             storage.checkpoint_root(spark)
             numbered = numbered.checkpoint(eager=True)
-            positioned = self._with_offsets(numbered, topic, num_partitions, existing).select(
+            ends = partition_bounds(self.read(spark, topic)) if existing else None
+            positioned = _with_offsets(numbered, num_partitions, ends).select(
                 "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                 F.lit(now).cast("timestamp").alias("timestamp"),
                 F.lit(LOG_APPEND_TIME).alias("timestampType"),
@@ -141,34 +176,16 @@ class FileTopicLog:
         finally:
             storage.remove_marker(spark, marker)
 
-    def _with_offsets(self, numbered: DataFrame, topic: str, num_partitions: int, existing: bool) -> DataFrame:
-        """Rows numbered within their task (``_task``, ``_n``) with their ``offset``: tasks follow each other in order."""
-        counts = numbered.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_c"))
-        before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-        bases = counts.withColumn("_base", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-        if existing:
-            ends = partition_bounds(self.read(numbered.sparkSession, topic)).select("partition", F.col("log_end").alias("_end"))
-            bases = bases.join(ends, "partition", "left")
-        else:
-            bases = bases.withColumn("_end", F.lit(0).cast("long"))
-        bases = bases.select("partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first"))
-        # At most one row per log partition and scan task: bounded without counting.
-        if num_partitions * numbered.rdd.getNumPartitions() <= BROADCAST_COUNTS_LIMIT:
-            bases = F.broadcast(bases)
-        return numbered.join(bases, ["partition", "_task"]).withColumn("offset", F.col("_first") + F.col("_n"))
-
     def copy(self, envelope: DataFrame, topic: str, num_partitions: int) -> DataFrame:
         """Copy the messages of another log into the new, empty ``topic`` with ``num_partitions`` partitions.
 
         Each position is copied once, with its key, value and times. Equal keys
         share a partition, where messages from one source partition keep their
-        order; messages without key are spread. Rows are dealt to tasks by ranges
-        of new partition, source partition and offset, so the messages of a busy
-        key go to many tasks and still come out in order. Returns
+        order, however many tasks they go through; messages without key are
+        spread. Returns
         ``source_partition, source_offset, partition, offset`` of every message.
         """
         spark = envelope.sparkSession
-        order = ["partition", "source_partition", "source_offset"]
         marker = self._lock(spark, topic)
         try:
             if storage.any_match(spark, f"{self.topic_path(topic)}/partition=*"):
@@ -178,11 +195,7 @@ class FileTopicLog:
                 F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                 F.pmod(F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key")), F.lit(num_partitions)).cast("int").alias("partition"),
             )
-            ranged = tagged.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_task", F.spark_partition_id())
-            ship_package(spark)
-            storage.checkpoint_root(spark)
-            numbered = ranged.mapInArrow(_once_and_numbered, T.StructType([*ranged.schema.fields, T.StructField("_n", T.LongType())])).checkpoint()
-            placed = self._with_offsets(numbered, topic, num_partitions, existing=False).withColumn("topic", F.lit(topic))
+            placed = place_in_order(tagged, num_partitions).withColumn("topic", F.lit(topic))
             placed.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("partition").parquet(self.topic_path(topic))
             return placed.select("source_partition", "source_offset", "partition", "offset")
         finally:
