@@ -88,7 +88,7 @@ def passes(rules: tuple[Rule, ...]) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: doc_id, the counts and ratios that rules may name, base_failed and kept.
+    """One row per input row: doc_id, counts, base_failed, kept, and the ratios that rules may name.
 
     Words are runs without ASCII white space; a repeated word lies in a run of
     three words that the text holds twice or more. ``base_failed`` marks texts
@@ -97,8 +97,9 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str
     """
     measured = _measures(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), "text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "mean_word_chars", "symbols_per_word", "stop_word_share", "dup_line_share"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    ratios = ["mean_word_chars", "symbols_per_word", "stop_word_share", "dup_line_share"]
     # A column that is not deterministic keeps later filters above this projection. Pushed
     # below it, a filter would spell out all measures once for each place that names them.
     kept = ~failed & passes(rules) & (F.spark_partition_id() >= 0)
-    return measured.select(F.col("id").alias(doc_id), *columns, failed.alias("base_failed"), kept.alias("kept"))
+    return measured.select(F.col("id").alias(doc_id), *counts, failed.alias("base_failed"), kept.alias("kept"), *ratios)

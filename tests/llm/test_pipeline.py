@@ -45,3 +45,8 @@ def test_all_stages(spark, docs, tmp_path):
     spark.createDataFrame([(1, "words that no text here has at all")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert packed and all(len(r.input_ids) == 4096 for r in packed)
+
+
+def test_documents_without_language_labels_all_stay(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, "", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, table, "").count() == 2
