@@ -20,8 +20,11 @@ LEAST_SURE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those that have no letter or no clear language."""
-    found = identify_language(docs, learn_languages(docs), carry=True)
+    """Documents without those that have no letter or no clear language; all of them if none is labelled with one."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_language(docs, model, carry=True)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)).select("row.*")
 
 

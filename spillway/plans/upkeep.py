@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway import storage
+from spillway.operators.wire_profile import wire_profile
 from spillway.plans import jobs
 from spillway.plans.captures import REJECTS, TOPIC_TABLES, read_table, read_topic, table_path, target_table, topic_source
 from spillway.records import ENVELOPE_COLUMNS, EVENT_COLUMNS, EVENT_STORE
@@ -80,3 +81,9 @@ def group_catch_up(spark: SparkSession, folder: str, group_id: str = "event-tail
     delivered = ParquetTable(f"{base}/messages")
     rounds = catch_up(spark, source, GroupCommits(f"{base}/commits", group_id), lambda batch, n: delivered.append(batch), per_round)
     return rounds.select("partition", "round", "first_offset", "last_offset", "messages", "committed")
+
+
+def topic_wire_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that the messages of the three binary topics hold, found without any message type."""
+    logs = [read_topic(spark, folder, topic) for topic in ("event_store", "people_protobuf")]
+    return wire_profile(logs[0].union(logs[1]).union(_batch_source(folder).read(spark)))
