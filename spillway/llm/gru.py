@@ -127,18 +127,27 @@ def learn_window(w: dict, slopes: dict, before: np.ndarray, tokens: np.ndarray,
     back = back.reshape(len(before), -1, HIDDEN)
     old, keep, reset, new, carried = (np.stack(part) for part in list(zip(*trail))[1:])
     # What a nudge to the state does to the inputs of keep, reset and new, the last as carried over.
-    d_new = (1 - keep) * (1 - new * new)
-    effect = np.stack([(old - new) * keep * (1 - keep), d_new * carried * reset * (1 - reset), d_new * reset], axis=2)
-    given, later, carry = np.empty_like(effect), np.zeros_like(state), np.ascontiguousarray(w["carry"].T)
+    effect, d_new = np.empty((3, *old.shape), np.float32), 1 - keep
+    np.multiply(old - new, keep, out=effect[0])
+    effect[0] *= d_new
+    d_new *= 1 - new * new
+    np.multiply(d_new, reset, out=effect[2])
+    np.multiply(effect[2], carried, out=effect[1])
+    effect[1] *= 1 - reset
+    later, carry = np.zeros_like(state), np.ascontiguousarray(w["carry"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 2, 0))
     for t in range(len(before) - 1, -1, -1):
-        back[t] += later
-        np.multiply(effect[t], back[t][:, None], out=given[t])
-        later = back[t] * keep[t] + given[t].reshape(-1, 3 * HIDDEN) @ carry
-    slopes["carry"] += old.reshape(-1, HIDDEN).T @ given.reshape(-1, 3 * HIDDEN)
-    given[:, :, 2] = back * d_new
+        nudge = back[t]
+        nudge += later
+        given = effect[:, t]
+        given *= nudge
+        later = nudge * keep[t]
+        for own, weight in zip(given, carry):
+            later += own @ weight
+    slopes["carry"] += np.hstack([old.reshape(-1, HIDDEN).T @ own.reshape(-1, HIDDEN) for own in effect])
+    np.multiply(back, d_new, out=effect[2])
     order = np.argsort(before.ravel().astype(np.int16), kind="stable")
     read, first = np.unique(before.ravel()[order], return_index=True)
-    slopes["inputs"][read] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
+    slopes["inputs"][read] += np.hstack([np.add.reduceat(own.reshape(-1, HIDDEN)[order], first) for own in effect])
     return state
 
 
