@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway import storage
+from spillway.operators.compaction import last_per_key
 from spillway.operators.wire_profile import wire_profile
 from spillway.plans import jobs
 from spillway.plans.captures import REJECTS, TOPIC_TABLES, read_table, read_topic, table_path, target_table, topic_source
@@ -87,3 +88,14 @@ def topic_wire_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that the messages of the three binary topics hold, found without any message type."""
     logs = [read_topic(spark, folder, topic) for topic in ("event_store", "people_protobuf")]
     return wire_profile(logs[0].union(logs[1]).union(_batch_source(folder).read(spark)))
+
+
+def topic_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """event_store with only the last message of each key, at its old offset.
+
+    The compacted log appears whole, in a folder of its own, under the topic's
+    name; readers of the old folder are not disturbed.
+    """
+    log = FileTopicLog(f"{storage.work_dir(spark, 'topic_compact')}/topics")
+    log.publish(last_per_key(read_topic(spark, folder, "event_store")), "event_store")
+    return log.read(spark, "event_store")

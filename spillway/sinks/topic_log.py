@@ -17,6 +17,7 @@ and a broadcast join of those firsts places every row.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -201,6 +202,12 @@ class FileTopicLog:
         finally:
             storage.remove_marker(spark, marker)
 
+    def publish(self, envelope: DataFrame, topic: str) -> None:
+        """Write messages with their partitions and offsets as the new ``topic``, which appears at once when it is whole."""
+        spark, written = envelope.sparkSession, f"{self.root}/_unfinished-{uuid.uuid4().hex}"
+        envelope.select(*ENVELOPE_COLUMNS).withColumn("topic", F.lit(topic)).write.partitionBy("partition").parquet(written)
+        storage.move_into_place(spark, written, self.topic_path(topic))
+
     def mirror(self, envelope: DataFrame, topic: str) -> None:
         """Copy envelope rows of ``topic`` as they are, keeping partitions and offsets."""
         spark = envelope.sparkSession

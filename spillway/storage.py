@@ -58,3 +58,12 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     """Remove a marker file this process created with create_exclusive."""
     fs, p = _fs(spark, path)
     fs.delete(p, False)
+
+
+def move_into_place(spark: SparkSession, written: str, path: str) -> None:
+    """Give a folder that this process has written its final name, so that readers see all of it or nothing."""
+    fs, source = _fs(spark, written)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path} could not be put in place; the finished folder is {written}")
