@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spillway import storage
 from spillway.operators.compaction import last_per_key
+from spillway.operators.erasure import PLACE, places_of_user, without_places, without_user_in_batches
 from spillway.operators.wire_profile import wire_profile
 from spillway.plans import jobs
 from spillway.plans.captures import REJECTS, TOPIC_TABLES, read_table, read_topic, table_path, target_table, topic_source
@@ -99,3 +100,30 @@ def topic_compact(spark: SparkSession, folder: str) -> DataFrame:
     log = FileTopicLog(f"{storage.work_dir(spark, 'topic_compact')}/topics")
     log.publish(last_per_key(read_topic(spark, folder, "event_store")), "event_store")
     return log.read(spark, "event_store")
+
+
+def user_erasure(spark: SparkSession, folder: str, user_id: int = 4242) -> DataFrame:
+    """The three topics that carry events without those of one user; all other messages stay as they were.
+
+    The cleaned topics are published whole, in a folder of their own. Beside them,
+    ``touched`` lists each message that was removed or cut and each batch that
+    could not be searched, and ``report`` counts them by topic.
+    """
+    base = storage.work_dir(spark, "user_erasure")
+    log, touched, report = FileTopicLog(f"{base}/topics"), ParquetTable(f"{base}/touched"), ParquetTable(f"{base}/report")
+    single = read_topic(spark, folder, "event_store").union(read_topic(spark, folder, "people_protobuf"))
+    gone = places_of_user(single, user_id).persist()
+    batches = without_user_in_batches(_batch_source(folder).read(spark), user_id).persist()
+    try:
+        outcome = F.when(F.col("error").isNotNull(), "not searched").when(F.col("cut") > 0, "cut")
+        in_batches = batches.select(*PLACE, outcome.alias("outcome"), "error").where("outcome IS NOT NULL")
+        touched.append(gone.select(*PLACE, F.lit("removed").alias("outcome"), F.lit(None).cast("string").alias("error")).union(in_batches))
+        report.append(touched.read(spark).groupBy("topic", "outcome").count())
+        left = without_places(single, gone)
+        for topic in ("event_store", "people_protobuf"):
+            log.publish(left.where(F.col("topic") == topic), topic)
+        log.publish(batches, "event_batches")
+    finally:
+        gone.unpersist()
+        batches.unpersist()
+    return log.read(spark, "event_store").union(log.read(spark, "people_protobuf")).union(log.read(spark, "event_batches"))
