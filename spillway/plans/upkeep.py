@@ -127,3 +127,12 @@ def user_erasure(spark: SparkSession, folder: str, user_id: int = 4242) -> DataF
         gone.unpersist()
         batches.unpersist()
     return log.read(spark, "event_store").union(log.read(spark, "people_protobuf")).union(log.read(spark, "event_batches"))
+
+
+def event_table_compact(spark: SparkSession, source: TopicSource, rows_per_file: int = 100_000) -> DataFrame:
+    """Events loaded once each from a stream, whose many small files are then merged; adds the ``file`` of each row."""
+    base = storage.work_dir(spark, "event_table_compact")
+    table = PositionKeyedTable(f"{base}/event_store")
+    runner.drain(jobs.event_exactly_once(spark, source, table, _drained(base)))
+    table.merge_files(spark, rows_per_file)
+    return table.read(spark).select(*jobs.EXACTLY_ONCE_COLUMNS, F.col("_metadata.file_name").alias("file"))

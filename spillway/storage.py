@@ -48,6 +48,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(p))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders that lie directly in ``path``."""
+    fs, p = _fs(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)]
+
+
 def create_exclusive(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file; False if it already exists."""
     fs, p = _fs(spark, path)
