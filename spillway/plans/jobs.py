@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spillway.functions.protobuf import from_protobuf_column
 from spillway.operators import decode as dec
 from spillway.operators import project
 from spillway.operators.census import route_by_format
@@ -41,6 +42,7 @@ from spillway.sinks.exactly_once import PositionKeyedTable
 from spillway.sinks.jdbc import DEFAULT_MAX_RETRIES, with_retries
 from spillway.sources.topics import TopicSource
 from spillway.streaming import runner
+from spillway.streaming.retries import RecentMessages
 from spillway.streaming.runner import GroupCommits, Writer
 
 
@@ -281,6 +283,31 @@ def event_exactly_once(
     return _run(spark, source, opts, lambda b: dec.decode_protobuf(b, EVENT_STORE), deliver, deliveries=2)
 
 
+def events_without_retries(
+    table: PositionKeyedTable, recent: RecentMessages, rejects: PositionKeyedTable | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A handler that loads decoded events but leaves out messages sent again shortly after.
+
+    For readers that deliver each partition in offset order: ``catch_up``, or a
+    Kafka stream's ``foreachBatch``. Malformed messages go to ``rejects``, sent
+    again or not.
+    """
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        marked = recent.marked(batch, number).withColumn("_event", from_protobuf_column(F.col("value"), EVENT_STORE)).persist()
+        try:
+            sent, error = marked.where("offset IS NOT NULL"), F.col("_event.error")
+            new = sent.where(error.isNull() & ~F.col("retry")).select("topic", "partition", "offset", *[F.col("_event")[c].alias(c) for c in EVENT_COLUMNS])
+            table.write_batch(new, number)
+            if rejects is not None:
+                rejects.write_batch(sent.where(error.isNotNull()).select("topic", "partition", "offset", "value", error.alias("error")), number)
+            recent.remember(marked, number)
+        finally:
+            marked.unpersist()
+
+    return deliver
+
+
 EVENT_PLACE = ["topic", "partition", "offset", "position", "batch_id"]
 
 

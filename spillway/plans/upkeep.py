@@ -21,6 +21,7 @@ from spillway.sinks.topic_log import FileTopicLog
 from spillway.sources.topics import TopicSource
 from spillway.streaming import runner
 from spillway.streaming.catch_up import catch_up
+from spillway.streaming.retries import RecentMessages
 from spillway.streaming.runner import GroupCommits, ParquetTable
 
 EVENT_TYPES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_STORE.spark_schema().fields)
@@ -136,3 +137,13 @@ def event_table_compact(spark: SparkSession, source: TopicSource, rows_per_file:
     runner.drain(jobs.event_exactly_once(spark, source, table, _drained(base)))
     table.merge_files(spark, rows_per_file)
     return table.read(spark).select(*jobs.EXACTLY_ONCE_COLUMNS, F.col("_metadata.file_name").alias("file"))
+
+
+def event_ingest_no_retries(spark: SparkSession, folder: str, per_round: int = 250_000) -> DataFrame:
+    """Events loaded in offset order, without messages that their producer had sent within the hour before."""
+    base = storage.work_dir(spark, "event_ingest_no_retries")
+    table, rejects = PositionKeyedTable(f"{base}/event_store"), PositionKeyedTable(f"{base}/rejects")
+    load = jobs.events_without_retries(table, RecentMessages(f"{base}/recent"), rejects)
+    source = topic_source(folder, "event_store", group_id="event-loader")
+    catch_up(spark, source, GroupCommits(f"{base}/commits", "event-loader"), load, per_round)
+    return table.read(spark).select("partition", "offset", *EVENT_COLUMNS)
