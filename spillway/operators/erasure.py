@@ -23,7 +23,8 @@ def places_of_user(log: DataFrame, user_id: int) -> DataFrame:
     keys and places only.
     """
     storage.checkpoint_root(log.sparkSession)
-    events = good_rows(decode_protobuf(log, EVENT_STORE)).where(F.col("user_id") == user_id).select("key", *PLACE).checkpoint()
+    # The time is read too: one out of range makes a message malformed.
+    events = good_rows(decode_protobuf(log, EVENT_STORE, fields=["user_id", "created_at"])).where(F.col("user_id") == user_id).select("key", *PLACE).checkpoint()
     keys = events.where("length(key) > 0").select("key").distinct()
     if (keys.agg(F.sum(F.length("key"))).first()[0] or 0) <= BROADCAST_KEYS_LIMIT:
         keys = F.broadcast(keys)

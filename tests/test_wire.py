@@ -1,6 +1,7 @@
 """The wire scanner against a plain reader, over random bytes and made-up payloads."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -79,3 +80,38 @@ def test_only_the_low_32_bits_of_tags_and_lengths_count():
     assert row[0]["event_name"] == "view" and row[0]["created_at"].timestamp() == 7 and row[0]["error"] is None
     assert row[1]["error"] and row[1]["event_name"] is None
     assert narrowed(payload[:-1], {}) is None
+
+
+def test_narrowing_refuses_what_the_scanner_calls_broken():
+    draw = random.Random(4)
+    payloads = [random_payload(draw) for _ in range(1000)] + [draw.randbytes(draw.randint(0, 12)) for _ in range(1000)]
+    payloads += [p[: draw.randint(0, len(p))] for p in payloads[:1000]]
+    payloads += [b"\x0b" * n + b"\x0c" * n for n in (99, 100, 101)] + [b"\x08" + b"\x80" * n + b"\x01" for n in (8, 9, 10)]
+    found, sound = scan(*payload_bytes(pa.array(payloads, pa.binary())))
+    fields = np.bincount(found.message[found.kind != GROUP], minlength=len(payloads))
+    for payload, ok, n in zip(payloads, sound.tolist(), fields.tolist()):
+        short = narrowed(payload, {})
+        assert (short is not None) == ok, payload
+        if ok:
+            again, _ = scan(*payload_bytes(pa.array([short], pa.binary())))
+            assert len(again.message) == n and len(short) <= len(payload)
+
+
+def test_malformed_messages_do_not_hold_up_the_others():
+    """A message that does not decode costs a few times as much as one that does, not hundreds of times."""
+    good = b"".join(varint(n << 3 | 2) + varint(20) + b"x" * 20 for n in (1, 2, 3, 4, 6, 8)) + varint(5 << 3) + varint(4242)
+    # Made up for the test: a JSON text, and an event whose name is not UTF-8.
+    broken = b'{"id": "7", "name": "made up", "job": "none"}', good + varint(2 << 3 | 2) + varint(2) + b"\xff\xfe"
+
+    def seconds(payload):
+        best = float("inf")
+        for _ in range(3):
+            start = time.process_time()
+            errors = decode_payloads([payload] * 1000, EVENT_STORE).field("error")
+            best = min(best, time.process_time() - start)
+        assert errors.null_count == (1000 if payload == good else 0)
+        return best
+
+    usual = seconds(good)
+    for payload in broken:
+        assert seconds(payload) < 50 * usual
