@@ -71,10 +71,11 @@ def _once_and_numbered(batches):
     return _number_within_task(once())
 
 
-def _with_offsets(numbered: DataFrame, num_partitions: int, ends: DataFrame | None = None) -> DataFrame:
+def _with_offsets(numbered: DataFrame, few_counts: bool, ends: DataFrame | None = None) -> DataFrame:
     """Rows numbered within their task (``_task``, ``_n``) with their ``offset``: tasks follow each other in order.
 
-    ``ends`` has the next free offset of partitions that already hold messages.
+    ``few_counts`` tells that the table with one row per partition and task can be
+    broadcast. ``ends`` has the next free offset of partitions that already hold messages.
     """
     counts = numbered.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,13 +85,12 @@ def _with_offsets(numbered: DataFrame, num_partitions: int, ends: DataFrame | No
     else:
         bases = bases.withColumn("_end", F.lit(0).cast("long"))
     bases = bases.select("partition", "_task", (F.col("_base") + F.coalesce("_end", F.lit(0))).alias("_first"))
-    # At most one row per log partition and scan task: bounded without counting.
-    if num_partitions * numbered.rdd.getNumPartitions() <= BROADCAST_COUNTS_LIMIT:
+    if few_counts:
         bases = F.broadcast(bases)
     return numbered.join(bases, ["partition", "_task"]).withColumn("offset", F.col("_first") + F.col("_n")).drop("_task", "_n", "_first")
 
 
-def place_in_order(rows: DataFrame, num_partitions: int) -> DataFrame:
+def place_in_order(rows: DataFrame) -> DataFrame:
     """``rows`` once each, with an ``offset``: 0, 1, 2 and so on in each ``partition``, in the order of their source.
 
     ``source_partition`` and ``source_offset`` name a row; rows that repeat one are
@@ -102,7 +102,8 @@ def place_in_order(rows: DataFrame, num_partitions: int) -> DataFrame:
     storage.checkpoint_root(spark)
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_task", F.spark_partition_id())
     numbered = ranged.mapInArrow(_once_and_numbered, T.StructType([*ranged.schema.fields, T.StructField("_n", T.LongType())]))
-    return _with_offsets(numbered.checkpoint(), num_partitions)
+    # A range of partitions shares at most its first one with the task before: no more counts than partitions and tasks.
+    return _with_offsets(numbered.checkpoint(), few_counts=True)
 
 
 class TopicWriterBusy(RuntimeError):
@@ -164,7 +165,9 @@ class FileTopicLog:
             storage.checkpoint_root(spark)
             numbered = numbered.checkpoint(eager=True)
             ends = partition_bounds(self.read(spark, topic)) if existing else None
-            positioned = _with_offsets(numbered, num_partitions, ends).select(
+            # At most one row per log partition and scan task: bounded without counting.
+            few_counts = num_partitions * numbered.rdd.getNumPartitions() <= BROADCAST_COUNTS_LIMIT
+            positioned = _with_offsets(numbered, few_counts, ends).select(
                 "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                 F.lit(now).cast("timestamp").alias("timestamp"),
                 F.lit(LOG_APPEND_TIME).alias("timestampType"),
@@ -196,7 +199,7 @@ class FileTopicLog:
                 F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                 F.pmod(F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key")), F.lit(num_partitions)).cast("int").alias("partition"),
             )
-            placed = place_in_order(tagged, num_partitions).withColumn("topic", F.lit(topic))
+            placed = place_in_order(tagged).withColumn("topic", F.lit(topic))
             placed.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("partition").parquet(self.topic_path(topic))
             return placed.select("source_partition", "source_offset", "partition", "offset")
         finally:

@@ -31,26 +31,30 @@ def catch_up(
     rounds of this run by partition: first_offset, last_offset, messages and
     committed, the next offset to read.
     """
-    earlier = commits.read(spark)
-    done = earlier.agg(F.max(F.regexp_extract("metadata", r"batch (\d+)", 1).cast("int"))).first()[0] or 0
-    resumed = TopicSource(**{**vars(source), "starting": "committed", "commits": _history(source, earlier)})
-    waiting = resumed.log_to_read(spark)
+    path, earlier = storage.work_dir(spark, "catch-up"), commits.read(spark)
+    done, committed = earlier.agg(F.max(F.regexp_extract("metadata", r"batch (\d+)", 1).cast("int")), F.count("*")).first()
+    done = done or 0
+    if committed or source.commits is not None:
+        start = {"starting": "committed", "commits": _history(source, earlier)}
+    else:  # nothing to look up in the log
+        start = {"starting": "earliest"}
+    # Start offsets are kept in the folder: each step below would otherwise read the log once more to find them.
+    waiting = TopicSource(**{**vars(source), **start}).log_to_read(spark, path)
     rows = waiting.withColumnsRenamed({"offset": "source_offset"}).withColumn("source_partition", F.col("partition"))
-    partitions = waiting.select("partition").distinct().count()
-    placed = place_in_order(rows, partitions).withColumn("round", (F.expr(f"offset div {per_round}") + done + 1).cast("int"))
-
-    path = storage.work_dir(spark, "catch-up")
-    placed.drop("offset", "source_partition").withColumnRenamed("source_offset", "offset").write.partitionBy("round").parquet(path)
-    rounds = placed.groupBy("partition", "round").agg(
-        F.min("source_offset").alias("first_offset"), F.max("source_offset").alias("last_offset"),
-        F.count("*").alias("messages"), (F.max("source_offset") + 1).alias("committed"),
-    )
-    last = placed.agg(F.max("round")).first()[0] or 0
+    placed = place_in_order(rows).withColumn("round", (F.expr(f"offset div {per_round}") + done + 1).cast("int"))
+    placed.drop("offset", "source_partition").withColumnRenamed("source_offset", "offset").write.partitionBy("round").parquet(f"{path}/rounds")
+
+    filed = spark.read.schema(placed.select(*ENVELOPE_COLUMNS, "round").schema).parquet(f"{path}/rounds")
+    # One row per partition and round, for the commits too.
+    rounds = filed.groupBy("topic", "partition", "round").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count("*").alias("messages"), (F.max("offset") + 1).alias("committed"),
+    ).checkpoint()
+    last = rounds.agg(F.max("round")).first()[0] or 0
     for n in range(done + 1, last + 1):
-        batch = spark.read.schema(placed.select(*ENVELOPE_COLUMNS).schema).parquet(f"{path}/round={n}")
-        deliver(batch, n)
-        commits.commit(batch, n)
-    return rounds
+        deliver(spark.read.schema(placed.select(*ENVELOPE_COLUMNS).schema).parquet(f"{path}/rounds/round={n}"), n)
+        commits.commit(rounds.where(F.col("round") == n).select("topic", "partition", F.col("last_offset").alias("offset")), n)
+    return rounds.drop("topic")
 
 
 def _history(source: TopicSource, earlier: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spillway.plans import captures, upkeep
 from spillway.sinks.topic_log import FileTopicLog
+from spillway.sources.topics import TopicSource
 from spillway.streaming.catch_up import catch_up
 from spillway.streaming.runner import GroupCommits
 
@@ -60,6 +61,26 @@ def test_rounds_resume_after_a_failure(spark, log, workdir):
     assert catch_up(spark, source, commits, deliver, per_round=4).count() == 0
 
 
+def test_the_log_is_read_few_times(spark, log, workdir, monkeypatch):
+    """To find the ranges of offsets and to deal the messages by them; once more only where earlier commits have to be looked up."""
+    seen, read = spark.sparkContext.accumulator(0), TopicSource.read
+
+    @F.udf("boolean")
+    def counted(offset):
+        seen.add(1)
+        return True
+
+    monkeypatch.setattr(TopicSource, "read", lambda self, session: read(self, session).where(counted("offset")))
+    source, commits = log.source("t", group_id="g"), GroupCommits(f"{workdir}/commits", "g")
+    rows = log.read(spark, "t").count()
+    seen.value = 0
+    assert catch_up(spark, source, commits, lambda batch, n: None).count() == 3
+    assert seen.value == 2 * rows
+    seen.value = 0
+    assert catch_up(spark, source, commits, lambda batch, n: None).count() == 0
+    assert seen.value <= 3 * rows
+
+
 def test_stream_commits_do_not_pass_unread_messages(spark, log, workdir):
     commits = GroupCommits(f"{workdir}/commits", "g")
     history = spark.createDataFrame([], "group_id string, topic string, partition int, offset long, committed_at timestamp")
