@@ -52,7 +52,10 @@ class RecentMessages:
 
     def remember(self, marked: DataFrame, number: int) -> None:
         """Keep what later rounds need of :meth:`marked`, and forget the rest."""
-        last = marked.groupBy(*PARTITION, "message").agg(F.max("clock").alias("clock"))
+        self.needed_later(marked).write.mode("append").parquet(f"{self.path}/round={number}")
+
+    def needed_later(self, marked: DataFrame) -> DataFrame:
+        """The last clock of each message that can still have a retry; older ones are left out before messages are grouped."""
         now = marked.groupBy(*PARTITION).agg(F.max("clock").alias("_now"))  # one row per partition
-        kept = last.join(now, PARTITION).where(F.col("clock") >= F.col("_now") - self.seconds * 1_000_000)
-        kept.select(*PARTITION, "message", "clock").write.mode("append").parquet(f"{self.path}/round={number}")
+        recent = marked.join(F.broadcast(now), PARTITION).where(F.col("clock") >= F.col("_now") - self.seconds * 1_000_000)
+        return recent.groupBy(*PARTITION, "message").agg(F.max("clock").alias("clock"))

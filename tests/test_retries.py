@@ -75,3 +75,25 @@ def test_rounds_failures_and_restarts_change_nothing(spark, workdir):
     log.mirror(messages.where("offset >= 50"), "t")
     run(40)
     assert as_multiset(r[1:] for r in table.read(spark).collect()) == want
+
+
+def test_only_recent_messages_are_grouped_and_remembered(spark, workdir):
+    hour = 3_600_000_000
+    rows = [(0, b"a", 0), (0, b"a", hour), (0, b"b", 1), (0, b"c", 0), (0, b"d", None), (0, None, 5), (0, b"e", hour + 1), (1, b"c", 0), (2, b"d", None), (None, b"c", 9)]
+    marked = spark.createDataFrame([("t", *row) for row in rows], "topic string, partition int, message binary, clock long")
+    kept = RecentMessages(workdir).needed_later(marked)
+    assert as_multiset(kept.collect()) == Counter([("t", 0, b"a", hour), ("t", 0, b"b", 1), ("t", 0, None, 5), ("t", 0, b"e", hour + 1), ("t", 1, b"c", 0)])
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")  # the join, which leaves out old messages, comes first
+
+
+def test_columns_that_no_step_reads_are_not_cached(spark, workdir):
+    cached = []
+
+    class Table(PositionKeyedTable):
+        def write_batch(self, df, batch_id):
+            cached.append(df._jdf.queryExecution().withCachedData().toString())
+
+    jobs.events_without_retries(Table(f"{workdir}/events"), RecentMessages(f"{workdir}/recent"))(made_up_messages(spark), 1)
+    relation = cached[0].split("InMemoryRelation [")[1].split("]")[0]
+    assert "value" in relation and "key" not in relation and "timestamp" not in relation
