@@ -39,7 +39,8 @@ def dealt_to_files(rows: DataFrame, key: list[str], rows_per_file: int) -> tuple
     storage.checkpoint_root(rows.sparkSession)
     quarter, (topic, partition, offset) = rows_per_file // 4, key
     placed = rows.withColumn("_block", F.expr(f"`{offset}` div {quarter}"))
-    blocks = placed.groupBy(topic, partition, "_block").agg(F.count("*").alias("_rows"))
+    # Kept, as both sums below start from these counts.
+    blocks = placed.groupBy(topic, partition, "_block").agg(F.count("*").alias("_rows")).checkpoint()
     running = F.sum("_rows").over(Window.partitionBy(topic, partition).orderBy("_block")) - F.col("_rows")
     earlier = blocks.groupBy(topic, partition).agg(F.sum("_rows").alias("_all"))  # one row per topic partition
     earlier = earlier.select(topic, partition, (F.sum("_all").over(Window.orderBy(topic, partition)) - F.col("_all")).alias("_earlier"))

@@ -85,21 +85,20 @@ class PositionKeyedTable:
         if not spans:
             return batch
         if len(spans) <= SCAN_FILTER_RANGES:
+            # Spelled out, the ranges are exact: no need to find them again for a join.
             cond = None
             for r in spans:
                 c = (F.col(t) == r["_t"]) & (F.col(p) == r["_p"]) & F.col(o).between(r["_lo"], r["_hi"])
                 cond = c if cond is None else cond | c
-            small = True
+            stored = stored.where(cond)
         else:
             lo, hi, n = ranges.agg(F.min("_lo"), F.max("_hi"), F.count(F.lit(1))).collect()[0]
-            cond = F.col(o).between(lo, hi)
-            small = n <= BROADCAST_RANGES_LIMIT
-        stored = stored.where(cond)
-        if small:
-            ranges = F.broadcast(ranges)
-        stored = stored.join(
-            ranges, (stored[t] == ranges["_t"]) & (stored[p] == ranges["_p"]) & stored[o].between(ranges["_lo"], ranges["_hi"])
-        ).select(t, p, o)
+            stored = stored.where(F.col(o).between(lo, hi))
+            if n <= BROADCAST_RANGES_LIMIT:
+                ranges = F.broadcast(ranges)
+            stored = stored.join(
+                ranges, (stored[t] == ranges["_t"]) & (stored[p] == ranges["_p"]) & stored[o].between(ranges["_lo"], ranges["_hi"])
+            ).select(t, p, o)
         return batch.join(stored, list(self.key), "left_anti")
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spillway import storage
 from spillway.operators.compaction import dealt_to_files
+from spillway.sinks import exactly_once
 from spillway.sinks.exactly_once import PositionKeyedTable
 from tests.conftest import as_multiset
 
@@ -80,6 +81,38 @@ def test_file_sizes(spark, limit):
     assert max(found.values()) <= limit and all(found[n] >= 2 * quarter for n in range(files - 1))
 
 
+@pytest.fixture()
+def counted(spark):
+    """Lets rows through and counts them, each time they are read."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count(text):
+        seen.add(1)
+        return True
+
+    return seen, lambda rows: rows.where(count("text"))
+
+
+def test_rows_are_counted_in_one_pass(spark, workdir, counted):
+    seen, through = counted
+    batch(spark, 0, 900).write.parquet(workdir)
+    dealt_to_files(through(spark.read.parquet(workdir)), KEY, 64)
+    assert seen.value == 900
+
+
+@pytest.mark.parametrize("listed", [256, 1])
+def test_a_batch_is_read_for_its_ranges_and_its_rows(spark, workdir, counted, monkeypatch, listed):
+    monkeypatch.setattr(exactly_once, "SCAN_FILTER_RANGES", listed)
+    (seen, through), table = counted, PositionKeyedTable(f"{workdir}/table")
+    odd = spark.createDataFrame([("t", None, 5, "no partition"), (None, 0, 5, "no topic"), ("t", 7, None, "no offset")], "topic string, partition int, offset long, text string")
+    table.write_batch(batch(spark, 0, 100).union(odd), 0)
+    table.write_batch(through(batch(spark, 50, 150).union(odd)), 1)
+    assert listed == 1 or seen.value == 2 * 103
+    # Rows without a full position are equal to no stored one.
+    assert as_multiset(table.read(spark).collect()) == as_multiset(batch(spark, 0, 150).union(odd).union(odd).collect())
+
+
 def test_tables_with_several_rows_per_message_are_refused(spark, workdir):
     with pytest.raises(ValueError):
         PositionKeyedTable(workdir, within=("position",)).merge_files(spark)
