Archive a first batch straight from the topics, without caching it

Symptom: topic_archive wrote all messages into the cache before it filed them.
Evidence: the cache is meant for batches that are read twice, for their offset ranges and their rows. A new archive has no ranges to compare, so the first batch, often a long backlog, is read once. Filling the cache took a stage of its own and held 158 MB for 0.07 GB of input.
Fix: the archive caches a batch only if its table holds rows already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 352 -> 326 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1390 -> 1292 s, shuffle 7.35 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 20.26 -> 10.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 340 -> 320 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.78 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -360,12 +360,15 @@ def archive_topics(spark: SparkSession, sources: list[TopicSource], archive: Pos
     day = F.expr("date_from_unix_date(int((unix_micros(timestamp) - pmod(unix_micros(timestamp), 86400000000)) div 86400000000))")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The table reads a batch more than once: for its offset ranges and for its rows.
-        batch = batch.persist()
+        # A first batch may be a long backlog: it is read once, so a copy in the cache would be of no use.
+        cached = archive.reads_per_batch(spark) > 1
+        if cached:
+            batch = batch.persist()
         try:
             retrying(archive.write_batch, opts)(batch.withColumn("day", day), batch_id)
         finally:
-            batch.unpersist()
+            if cached:
+                batch.unpersist()
 
     stream = reduce(DataFrame.union, [source.stream(spark, opts.checkpoint).select(*ENVELOPE_COLUMNS) for source in sources])
     return runner.start(stream, handle, opts.checkpoint, opts.trigger, opts.name)

@@ -57,6 +57,10 @@ class PositionKeyedTable:
     within: tuple = ()
     filed_by: tuple = ()
 
+    def reads_per_batch(self, spark: SparkSession) -> int:
+        """How often :meth:`write_batch` reads a batch: for its rows and, once the table has some, for its offset ranges."""
+        return 1 + storage.exists(spark, self.path)
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         batch = df.dropDuplicates([*self.key, *self.within])

@@ -155,6 +155,22 @@ def test_archive_survives_failures_restarts_and_replays(spark, small_dir, workdi
     assert run("fresh") == everything
 
 
+def test_archive_caches_only_batches_that_are_read_twice(spark, small_dir, workdir):
+    cached = []
+
+    class Archive(PositionKeyedTable):
+        def write_batch(self, df, batch_id):
+            cached.append("InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString())
+            super().write_batch(df, batch_id)
+
+    log, archive = FileTopicLog(f"{workdir}/topics"), Archive(f"{workdir}/archive", filed_by=jobs.ARCHIVE_FOLDERS)
+    for half in (0, 1):
+        log.mirror(captures.read_topic(spark, small_dir, "event_store").where(F.col("offset") % 2 == half), "event_store")
+        opts = jobs.JobOptions(checkpoint=f"{workdir}/checkpoint", trigger=runner.AVAILABLE_NOW)
+        runner.drain(jobs.archive_topics(spark, [log.source("event_store")], archive, opts))
+    assert cached == [False, True]
+
+
 def test_archive_of_all_topics(spark, folder):
     logs = [captures.read_topic(spark, folder, t) for t in captures.TOPIC_TABLES] + [upkeep._batch_source(folder).read(spark)]
     want = {(*row[:7], row[5].date()) for log in logs for row in rows_of(log)}
